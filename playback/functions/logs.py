@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # The only level whose lines are plays; matched case-sensitively, untrimmed.
 PLAY_LEVEL = "[INFO]"
 
-# A whole number token: optional sign and ASCII digits, optionally followed by a
-# fraction that is truncated, with ASCII white space (space, tab, CR, LF) around.
+# A whole number: optional sign and ASCII digits, optionally followed by a fraction
+# that is truncated, with ASCII white space (space, tab, CR, LF) around it.
 # ``\z`` is the very end of the text (``$`` would also match before a final CR or LF).
 WHOLE_NUMBER_PATTERN = r"^[ \t\r\n]*([+-]?[0-9]+)(?:\.[0-9]+)?[ \t\r\n]*\z"
 
@@ -44,18 +44,36 @@ def field_token(field: Column, separator: str) -> Column:
 
 def whole_number(token: Column) -> Column:
     """Lenient 64-bit integer: see ``WHOLE_NUMBER_PATTERN``; NULL otherwise or on overflow."""
-    digits = F.regexp_extract(token, WHOLE_NUMBER_PATTERN, 1)
-    return F.nullif(digits, F.lit("")).try_cast("long")
+    return F.regexp_extract(token, WHOLE_NUMBER_PATTERN, 1).try_cast("long")
+
+
+def field_number_pattern(field: int, separator: str) -> str:
+    """Regex whose group 1 is the whole number in token 2 of pipe field ``field`` (1-based).
+
+    Equivalent to ``whole_number(field_token(get(log_fields(line), field - 1), separator))``
+    in one anchored pass over the start of the line: skip ``field - 1`` pipe fields,
+    skip the field's first token, then read the second token, which must end at
+    the separator, the next pipe or the end of the line. Possessive quantifiers
+    keep the match linear on lines of any length.
+    """
+    sep = re.escape(separator)
+    skip_fields = r"[^|]*+\|" * (field - 1)
+    number = r"[ \t\r\n]*+([+-]?[0-9]++)(?:\.[0-9]++)?[ \t\r\n]*+"
+    return rf"^{skip_fields}[^|{sep}]*+{sep}{number}(?:{sep}|\||\z)"
+
+
+def field_number(value: Column, field: int, separator: str) -> Column:
+    """The whole number in token 2 of pipe field ``field`` of the line; NULL when absent or invalid."""
+    return F.regexp_extract(value, field_number_pattern(field, separator), 1).try_cast("long")
 
 
 def play_columns(value: Column) -> dict[str, Column]:
     """The four play columns of a raw line, each NULL when it cannot be read."""
-    fields = log_fields(value)
     return {
         "timestamp": log_timestamp(value),
-        "userId": whole_number(field_token(F.get(fields, 1), ":")),
-        "movieId": whole_number(field_token(F.get(fields, 2), "_")),
-        "durationWatched": whole_number(field_token(F.get(fields, 3), ":")),
+        "userId": field_number(value, 2, ":"),
+        "movieId": field_number(value, 3, "_"),
+        "durationWatched": field_number(value, 4, ":"),
     }
 
 

@@ -75,30 +75,46 @@ def play_gaps(
         .withColumn("start_seconds", start)
         .withColumn("end_seconds", play_end_seconds(F.col("start_seconds"), F.col("durationWatched")))
         .withColumn("bucket", F.substring("timestamp", 1, bucket_chars))
+        # What the next row needs to know about this one.
+        .withColumn("ending", F.struct(F.col("end_seconds").alias("end_seconds"), F.col("movieId").alias("movieId")))
     )
     order = (*PLAY_ORDER, *tiebreak)
     in_bucket = Window.partitionBy("userId", "bucket").orderBy(*order)
-    previous = F.struct(F.col("end_seconds").alias("end_seconds"), F.col("movieId").alias("movieId"))
-    local = plays.withColumn("prev", F.lag(previous).over(in_bucket)).withColumn(
-        "seq", F.row_number().over(in_bucket)
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = (
+        plays.withColumn("prev", F.lag("ending").over(in_bucket))
+        .withColumn("seq", F.row_number().over(in_bucket))
+        .withColumn("rows_in_bucket", F.count(F.lit(1)).over(whole_bucket))
     )
 
-    # Last row of every (user, bucket): ties on the order share end and movie, so max is exact.
-    last = local.groupBy("userId", "bucket").agg(
-        F.max(F.struct(*order, "end_seconds")).alias("last")
+    def finish(rows, prev_end, prev_movie):
+        gap = gap_minutes(F.col("start_seconds"), prev_end)
+        extra = [F.col("bucket"), F.col("seq"), prev_movie.alias("prev_movie_id")] if internal else []
+        return rows.select(
+            "userId", "movieId", "timestamp", "durationWatched", "start_seconds", "end_seconds",
+            prev_end.alias("prev_end_seconds"),
+            gap.alias("gap_minutes"),
+            flag_binge(gap, min_gap_minutes, max_gap_minutes).alias("is_binge"),
+            *keep,
+            *extra,
+        )
+
+    # Rows after the first of their bucket already know their predecessor.
+    inner = finish(local.where(F.col("seq") > 1), F.col("prev.end_seconds"), F.col("prev.movieId"))
+
+    # The first row of a bucket follows the last row of the user's previous bucket. Only
+    # bucket edges (first and last rows, at most two per bucket) are ordered per user.
+    edges = local.where((F.col("seq") == 1) | (F.col("seq") == F.col("rows_in_bucket")))
+    by_user = Window.partitionBy("userId").orderBy("bucket", "seq")
+    edges = edges.withColumn("edge_prev", F.lag("ending").over(by_user)).where(F.col("seq") == 1)
+    # ``prev`` is NULL on first rows; naming it keeps both branches on the same columns,
+    # so Spark reuses one shuffle for both instead of recomputing the input.
+    firsts = finish(
+        edges,
+        F.coalesce(F.col("prev.end_seconds"), F.col("edge_prev.end_seconds")),
+        F.coalesce(F.col("prev.movieId"), F.col("edge_prev.movieId")),
     )
-    by_bucket = Window.partitionBy("userId").orderBy("bucket")
-    before = last.select("userId", "bucket", F.lag("last").over(by_bucket).alias("bucket_prev"))
-
-    joined = local.join(before, ["userId", "bucket"], "inner")
-    has_local = F.col("prev").isNotNull()
-    prev_end = F.when(has_local, F.col("prev.end_seconds")).otherwise(F.col("bucket_prev.end_seconds"))
-    prev_movie = F.when(has_local, F.col("prev.movieId")).otherwise(F.col("bucket_prev.movieId"))
-    gap = gap_minutes(F.col("start_seconds"), F.col("prev_end_seconds"))
-    out = joined.withColumn("prev_end_seconds", prev_end).withColumn("gap_minutes", gap)
-    out = out.withColumn("is_binge", flag_binge(F.col("gap_minutes"), min_gap_minutes, max_gap_minutes))
-    extra = ["bucket", "seq", prev_movie.alias("prev_movie_id")] if internal else []
-    return out.select(*GAP_COLUMNS, *keep, *extra)
+    return inner.unionByName(firsts)
 
 
 def binge_plays(enriched: DataFrame, **gap_options) -> DataFrame:

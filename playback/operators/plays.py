@@ -32,6 +32,18 @@ def parse_log_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "log_f
     )
 
 
+def parsed_plays(lines: DataFrame) -> DataFrame:
+    """The play columns of every ``[INFO]`` line, NULL where a number is unreadable.
+
+    The parse is wrapped in a one-row generator so that Spark evaluates it once per
+    line: a filter on plain projected columns would be pushed below the projection
+    and re-run every regular expression.
+    """
+    cols = play_columns(F.col("value"))
+    parsed = F.struct(*[c.alias(name) for name, c in cols.items()])
+    return lines.where(is_play_level(F.col("value"))).select(F.inline(F.array(parsed)))
+
+
 def clean_plays(lines: DataFrame) -> DataFrame:
     """Typed plays ``timestamp, userId, movieId, durationWatched`` of ``[INFO]`` lines.
 
@@ -39,11 +51,8 @@ def clean_plays(lines: DataFrame) -> DataFrame:
     duration all read as whole numbers; anything else is dropped, never raised.
     Repeated lines and negative numbers are kept.
     """
-    cols = play_columns(F.col("value"))
-    return (
-        lines.where(is_play_level(F.col("value")))
-        .select(*[c.alias(name) for name, c in cols.items()])
-        .where(F.col("userId").isNotNull() & F.col("movieId").isNotNull() & F.col("durationWatched").isNotNull())
+    return parsed_plays(lines).where(
+        F.col("userId").isNotNull() & F.col("movieId").isNotNull() & F.col("durationWatched").isNotNull()
     )
 
 
