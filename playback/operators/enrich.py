@@ -18,18 +18,21 @@ from playback.operators.plays import CLEAN_PLAYS_SQL
 from playback.schemas import ENRICHED_COLUMNS
 
 
-def enrich_plays(plays: DataFrame, catalog: DataFrame, broadcast: bool = False) -> DataFrame:
+def enrich_plays(
+    plays: DataFrame, catalog: DataFrame, broadcast: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Plays with the title, genres, release year and country of their movie.
 
     One row per (play, catalog row) pair with ``movieId = id``: plays of unknown
     movies vanish, a NULL id matches nothing and an id held k times yields k rows.
+    ``keep`` names further play columns to carry after the enriched ones.
     """
     movies = catalog.where(F.col("id").isNotNull()).select(
         F.col("id").alias("movieId"), "title", "genres", "year", "country"
     )
     if broadcast:
         movies = F.broadcast(movies)
-    return plays.join(movies, "movieId", "inner").select(*ENRICHED_COLUMNS)
+    return plays.join(movies, "movieId", "inner").select(*ENRICHED_COLUMNS, *keep)
 
 
 def unmatched_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -32,26 +32,27 @@ def parse_log_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "log_f
     )
 
 
-def parsed_plays(lines: DataFrame) -> DataFrame:
+def parsed_plays(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The play columns of every ``[INFO]`` line, NULL where a number is unreadable.
 
     The parse is wrapped in a one-row generator so that Spark evaluates it once per
     line: a filter on plain projected columns would be pushed below the projection
-    and re-run every regular expression.
+    and re-run every regular expression. ``keep`` carries line columns along.
     """
     cols = play_columns(F.col("value"))
-    parsed = F.struct(*[c.alias(name) for name, c in cols.items()])
+    parsed = F.struct(*[F.col(k) for k in keep], *[c.alias(name) for name, c in cols.items()])
     return lines.where(is_play_level(F.col("value"))).select(F.inline(F.array(parsed)))
 
 
-def clean_plays(lines: DataFrame) -> DataFrame:
+def clean_plays(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed plays ``timestamp, userId, movieId, durationWatched`` of ``[INFO]`` lines.
 
     A line is kept when it starts with exactly ``[INFO]`` and its user, movie and
     duration all read as whole numbers; anything else is dropped, never raised.
-    Repeated lines and negative numbers are kept.
+    Repeated lines and negative numbers are kept. ``keep`` names line columns
+    (such as ``log_file``) to carry in front of the play columns.
     """
-    return parsed_plays(lines).where(
+    return parsed_plays(lines, keep).where(
         F.col("userId").isNotNull() & F.col("movieId").isNotNull() & F.col("durationWatched").isNotNull()
     )
 

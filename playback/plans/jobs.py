@@ -9,11 +9,12 @@ jobs that write a warehouse run actions themselves.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playback.operators import binge, catalog, enrich, genres, plays, quality, watch
 from playback.operators.ranking import top_k
-from playback.plans import pipeline
-from playback.plans.warehouse import read_warehouse
+from playback.plans import incremental, pipeline
+from playback.plans.warehouse import read_warehouse, rewrite_release_year, write_partitioned_parquet
 from playback.plans.workspace import new_work_dir
 from playback.sources.tables import (
     CATALOG_TABLE,
@@ -295,3 +296,33 @@ def read_warehouse_pruned(
     output_path = new_work_dir(spark, "warehouse")
     pipeline.run_pipeline(spark, _enriched(spark, tables_dir), output_path, show=False)
     return read_warehouse(spark, output_path, year=year, country=country)
+
+
+def incremental_warehouse_load(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, max_files_per_batch: int = 1000
+) -> DataFrame:
+    """Loads every delivered log file once, in order of first arrival; returns the warehouse read back."""
+    output_path = output_path or new_work_dir(spark, "incremental-warehouse")
+    incremental.load_arrived_files(
+        spark, _lines(spark, tables_dir), _deliveries(spark, tables_dir), _catalog(spark, tables_dir),
+        output_path, max_files_per_batch=max_files_per_batch,
+    )
+    return incremental.read_loaded_warehouse(spark, output_path)
+
+
+def rewrite_warehouse_partitions(
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    year: str = "2025",
+    first_arrival_before: str = "2026-01-01 00:00:00",
+) -> DataFrame:
+    """Writes the warehouse of files that arrived before a cut-off, then reprocesses one release year."""
+    output_path = output_path or new_work_dir(spark, "warehouse")
+    arrived = quality.first_deliveries(_deliveries(spark, tables_dir)).where(
+        F.col("first_delivered_at") < F.lit(first_arrival_before).cast("timestamp_ntz")
+    )
+    early_lines = _lines(spark, tables_dir).join(arrived.select("log_file"), "log_file", "left_semi")
+    start = enrich.enrich_plays(plays.clean_plays(early_lines), _catalog(spark, tables_dir))
+    write_partitioned_parquet(start, output_path)
+    return rewrite_release_year(spark, output_path, _enriched(spark, tables_dir), year=year)
