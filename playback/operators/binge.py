@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from playback.functions.catalog import genre_tokens
 from playback.functions.times import gap_minutes, play_end_seconds, play_start_seconds
 from playback.operators.enrich import ENRICH_PLAYS_SQL
+from playback.operators.graph import connected_components
 
 # Order of a user's rows; rows tied on all three have equal start and end.
 PLAY_ORDER = ("timestamp", "movieId", "durationWatched")
@@ -301,3 +302,10 @@ BINGE_THRESHOLD_SWEEP_SQL = _over_gaps(
     "FROM (VALUES (10), (20), (30), (60)) b(max_gap_minutes) "
     "LEFT JOIN gaps g ON g.gap_minutes > 0 AND g.gap_minutes < b.max_gap_minutes GROUP BY 1"
 )
+
+
+def co_watch_movie_components(enriched: DataFrame, **gap_options) -> DataFrame:
+    """Movies linked by binge transitions: ``movieId, component_id, component_size``."""
+    pairs = binge_movie_pairs(enriched, **gap_options)
+    components = connected_components(pairs, "prev_movie_id", "movie_id")
+    return components.select(F.col("node").alias("movieId"), "component_id", "component_size")

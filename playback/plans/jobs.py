@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playback.operators import binge, catalog, enrich, genres, plays, quality, watch
+from playback.operators import binge, catalog, clusters, enrich, genres, plays, quality, watch
 from playback.operators.ranking import top_k
 from playback.plans import incremental, pipeline
 from playback.plans.warehouse import read_warehouse, rewrite_release_year, write_partitioned_parquet
@@ -326,3 +326,16 @@ def rewrite_warehouse_partitions(
     start = enrich.enrich_plays(plays.clean_plays(early_lines), _catalog(spark, tables_dir))
     write_partitioned_parquet(start, output_path)
     return rewrite_release_year(spark, output_path, _enriched(spark, tables_dir), year=year)
+
+
+# Graphs and segments.
+
+
+def co_watch_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of movies linked by binge transitions."""
+    return binge.co_watch_movie_components(_enriched(spark, tables_dir))
+
+
+def viewer_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers grouped by the share of minutes they give each genre."""
+    return clusters.viewer_taste_clusters(_enriched(spark, tables_dir))
