@@ -27,28 +27,28 @@ from playback.sources.tables import (
 )
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def input_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log_lines(spark, table_path(tables_dir, LOG_TABLE))
 
 
-def _catalog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def input_catalog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_catalog_lines(spark, table_path(tables_dir, CATALOG_TABLE))
 
 
-def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def input_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_deliveries(spark, table_path(tables_dir, DELIVERY_TABLE))
 
 
-def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plays.clean_plays(_lines(spark, tables_dir))
+def clean_play_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plays.clean_plays(input_log_lines(spark, tables_dir))
 
 
-def _catalog(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    return catalog.clean_catalog(_catalog_lines(spark, tables_dir), strict=strict)
+def clean_catalog_rows(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    return catalog.clean_catalog(input_catalog_lines(spark, tables_dir), strict=strict)
 
 
-def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.enrich_plays(_plays(spark, tables_dir), _catalog(spark, tables_dir))
+def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.enrich_plays(clean_play_rows(spark, tables_dir), clean_catalog_rows(spark, tables_dir))
 
 
 # Parsing and joining.
@@ -56,22 +56,22 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed plays of the log lines."""
-    return _plays(spark, tables_dir)
+    return clean_play_rows(spark, tables_dir)
 
 
 def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalog rows of the catalog CSV text."""
-    return _catalog(spark, tables_dir)
+    return clean_catalog_rows(spark, tables_dir)
 
 
 def clean_catalog_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalog rows, records without exactly six fields dropped too."""
-    return _catalog(spark, tables_dir, strict=True)
+    return clean_catalog_rows(spark, tables_dir, strict=True)
 
 
 def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays with their movie's title, genres, release year and country."""
-    return _enriched(spark, tables_dir)
+    return enriched_rows(spark, tables_dir)
 
 
 # Rankings.
@@ -79,27 +79,27 @@ def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genres ranked by minutes watched in plays started in 2026."""
-    return genres.top_genres(_enriched(spark, tables_dir))
+    return genres.top_genres(enriched_rows(spark, tables_dir))
 
 
 def top_genres_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genres ranked by minutes watched over all play years."""
-    return genres.top_genres(_enriched(spark, tables_dir), year=None)
+    return genres.top_genres(enriched_rows(spark, tables_dir), year=None)
 
 
 def top10_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten genres with most minutes watched in 2026."""
-    return top_k(genres.top_genres(_enriched(spark, tables_dir)), 10)
+    return top_k(genres.top_genres(enriched_rows(spark, tables_dir)), 10)
 
 
 def top_binge_watchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users ranked by binge plays over all years."""
-    return binge.top_binge_watchers(_enriched(spark, tables_dir))
+    return binge.top_binge_watchers(enriched_rows(spark, tables_dir))
 
 
 def top10_binge_watchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten users with most binge plays."""
-    return top_k(binge.top_binge_watchers(_enriched(spark, tables_dir)), 10)
+    return top_k(binge.top_binge_watchers(enriched_rows(spark, tables_dir)), 10)
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,42 +112,42 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_minutes_by_play_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes per genre for each play year."""
-    return genres.genre_minutes_by_play_year(_enriched(spark, tables_dir))
+    return genres.genre_minutes_by_play_year(enriched_rows(spark, tables_dir))
 
 
 def monthly_genre_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays and minutes per genre and play month."""
-    return genres.monthly_genre_minutes(_enriched(spark, tables_dir))
+    return genres.monthly_genre_minutes(enriched_rows(spark, tables_dir))
 
 
 def genre_minutes_by_release_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes per genre and movie country in 2026."""
-    return genres.genre_minutes_by_release_country(_enriched(spark, tables_dir))
+    return genres.genre_minutes_by_release_country(enriched_rows(spark, tables_dir))
 
 
 def top_genre_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leading genre of each movie country in 2026."""
-    return genres.top_genre_per_country(_enriched(spark, tables_dir))
+    return genres.top_genre_per_country(enriched_rows(spark, tables_dir))
 
 
 def genre_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct viewers per genre in 2026."""
-    return genres.genre_viewers(_enriched(spark, tables_dir))
+    return genres.genre_viewers(enriched_rows(spark, tables_dir))
 
 
 def user_genre_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays and minutes per user and genre over all years."""
-    return genres.user_genre_minutes(_enriched(spark, tables_dir))
+    return genres.user_genre_minutes(enriched_rows(spark, tables_dir))
 
 
 def approx_genre_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct viewers per genre in 2026."""
-    return genres.approx_genre_viewers(_enriched(spark, tables_dir))
+    return genres.approx_genre_viewers(enriched_rows(spark, tables_dir))
 
 
 def approx_duration_quantiles_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of minutes per play, per genre in 2026."""
-    return genres.approx_duration_quantiles_by_genre(_enriched(spark, tables_dir))
+    return genres.approx_duration_quantiles_by_genre(enriched_rows(spark, tables_dir))
 
 
 # Binge watching.
@@ -155,37 +155,37 @@ def approx_duration_quantiles_by_genre(spark: SparkSession, tables_dir: str) ->
 
 def play_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every enriched play with its gap to the user's previous play."""
-    return binge.play_gaps(_enriched(spark, tables_dir))
+    return binge.play_gaps(enriched_rows(spark, tables_dir))
 
 
 def binge_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every enriched play that counts as a binge."""
-    return binge.binge_plays(_enriched(spark, tables_dir))
+    return binge.binge_plays(enriched_rows(spark, tables_dir))
 
 
 def monthly_binge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binge plays per user and play month."""
-    return binge.monthly_binge_counts(_enriched(spark, tables_dir))
+    return binge.monthly_binge_counts(enriched_rows(spark, tables_dir))
 
 
 def longest_binge_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, the number of binge runs and the longest one."""
-    return binge.longest_binge_streak(_enriched(spark, tables_dir))
+    return binge.longest_binge_streak(enriched_rows(spark, tables_dir))
 
 
 def binge_movie_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of binge transitions from one movie to the next."""
-    return binge.binge_movie_pairs(_enriched(spark, tables_dir))
+    return binge.binge_movie_pairs(enriched_rows(spark, tables_dir))
 
 
 def genre_binge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binge plays and binge users per genre."""
-    return binge.genre_binge_counts(_enriched(spark, tables_dir))
+    return binge.genre_binge_counts(enriched_rows(spark, tables_dir))
 
 
 def binge_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binge plays and users for gap bounds of 10, 20, 30 and 60 minutes."""
-    return binge.binge_threshold_sweep(_enriched(spark, tables_dir))
+    return binge.binge_threshold_sweep(enriched_rows(spark, tables_dir))
 
 
 # Watch time.
@@ -193,27 +193,27 @@ def binge_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_watch_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: plays, minutes and first and last start over all clean plays."""
-    return watch.user_watch_minutes(_plays(spark, tables_dir))
+    return watch.user_watch_minutes(clean_play_rows(spark, tables_dir))
 
 
 def movie_watch_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per catalog movie: plays, viewers and minutes."""
-    return watch.movie_watch_minutes(_enriched(spark, tables_dir))
+    return watch.movie_watch_minutes(enriched_rows(spark, tables_dir))
 
 
 def daily_watch_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per play date: plays, viewers and minutes."""
-    return watch.daily_watch_minutes(_plays(spark, tables_dir))
+    return watch.daily_watch_minutes(clean_play_rows(spark, tables_dir))
 
 
 def approx_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct viewers per play date."""
-    return watch.approx_daily_viewers(_plays(spark, tables_dir))
+    return watch.approx_daily_viewers(clean_play_rows(spark, tables_dir))
 
 
 def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most played movies with approximate play counts."""
-    return watch.approx_top_movies(_enriched(spark, tables_dir))
+    return watch.approx_top_movies(enriched_rows(spark, tables_dir))
 
 
 # Data quality.
@@ -221,62 +221,62 @@ def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_catalog_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog ids held by more than one catalog row."""
-    return catalog.duplicate_catalog_ids(_catalog(spark, tables_dir))
+    return catalog.duplicate_catalog_ids(clean_catalog_rows(spark, tables_dir))
 
 
 def unmatched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie ids watched but absent from the catalog."""
-    return enrich.unmatched_plays(_plays(spark, tables_dir), _catalog(spark, tables_dir))
+    return enrich.unmatched_plays(clean_play_rows(spark, tables_dir), clean_catalog_rows(spark, tables_dir))
 
 
 def warehouse_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched rows per release-year and country partition."""
-    return enrich.warehouse_partition_counts(_enriched(spark, tables_dir))
+    return enrich.warehouse_partition_counts(enriched_rows(spark, tables_dir))
 
 
 def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log lines that yield no play, with the reason."""
-    return plays.rejected_log_lines(_lines(spark, tables_dir))
+    return plays.rejected_log_lines(input_log_lines(spark, tables_dir))
 
 
 def rejected_catalog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog lines that yield no catalog row, with the reason and field count."""
-    return catalog.rejected_catalog_records(_catalog_lines(spark, tables_dir))
+    return catalog.rejected_catalog_records(input_catalog_lines(spark, tables_dir))
 
 
 def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per log level and how many became plays."""
-    return plays.log_level_counts(_lines(spark, tables_dir))
+    return plays.log_level_counts(input_log_lines(spark, tables_dir))
 
 
 def catalog_field_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of catalog quality."""
-    return catalog.catalog_field_quality(_catalog_lines(spark, tables_dir))
+    return catalog.catalog_field_quality(input_catalog_lines(spark, tables_dir))
 
 
 def unparsable_play_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start-time texts of clean plays that are not valid times."""
-    return quality.unparsable_play_times(_plays(spark, tables_dir))
+    return quality.unparsable_play_times(clean_play_rows(spark, tables_dir))
 
 
 def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log line texts that occur more than once."""
-    return quality.repeated_log_lines(_lines(spark, tables_dir))
+    return quality.repeated_log_lines(input_log_lines(spark, tables_dir))
 
 
 def host_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per streaming server: lines, plays, rejected lines and files."""
-    return quality.host_log_quality(_lines(spark, tables_dir), _deliveries(spark, tables_dir))
+    return quality.host_log_quality(input_log_lines(spark, tables_dir), input_deliveries(spark, tables_dir))
 
 
 def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays whose log file first arrived more than a day after the play started."""
-    return quality.late_plays(_lines(spark, tables_dir), _deliveries(spark, tables_dir))
+    return quality.late_plays(input_log_lines(spark, tables_dir), input_deliveries(spark, tables_dir))
 
 
 def redelivered_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log files that arrived more than once."""
-    return quality.redelivered_log_files(_deliveries(spark, tables_dir))
+    return quality.redelivered_log_files(input_deliveries(spark, tables_dir))
 
 
 # Warehouse.
@@ -285,7 +285,7 @@ def redelivered_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def playback_warehouse_run(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The whole batch run; returns the warehouse it wrote, read back."""
     output_path = output_path or new_work_dir(spark, "warehouse")
-    pipeline.run_pipeline(spark, _enriched(spark, tables_dir), output_path)
+    pipeline.run_pipeline(spark, enriched_rows(spark, tables_dir), output_path)
     return read_warehouse(spark, output_path)
 
 
@@ -294,7 +294,7 @@ def read_warehouse_pruned(
 ) -> DataFrame:
     """Runs the batch into a fresh warehouse, then reads one release year and country back."""
     output_path = new_work_dir(spark, "warehouse")
-    pipeline.run_pipeline(spark, _enriched(spark, tables_dir), output_path, show=False)
+    pipeline.run_pipeline(spark, enriched_rows(spark, tables_dir), output_path, show=False)
     return read_warehouse(spark, output_path, year=year, country=country)
 
 
@@ -304,7 +304,7 @@ def incremental_warehouse_load(
     """Loads every delivered log file once, in order of first arrival; returns the warehouse read back."""
     output_path = output_path or new_work_dir(spark, "incremental-warehouse")
     incremental.load_arrived_files(
-        spark, _lines(spark, tables_dir), _deliveries(spark, tables_dir), _catalog(spark, tables_dir),
+        spark, input_log_lines(spark, tables_dir), input_deliveries(spark, tables_dir), clean_catalog_rows(spark, tables_dir),
         output_path, max_files_per_batch=max_files_per_batch,
     )
     return incremental.read_loaded_warehouse(spark, output_path)
@@ -319,13 +319,13 @@ def rewrite_warehouse_partitions(
 ) -> DataFrame:
     """Writes the warehouse of files that arrived before a cut-off, then reprocesses one release year."""
     output_path = output_path or new_work_dir(spark, "warehouse")
-    arrived = quality.first_deliveries(_deliveries(spark, tables_dir)).where(
+    arrived = quality.first_deliveries(input_deliveries(spark, tables_dir)).where(
         F.col("first_delivered_at") < F.lit(first_arrival_before).cast("timestamp_ntz")
     )
-    early_lines = _lines(spark, tables_dir).join(arrived.select("log_file"), "log_file", "left_semi")
-    start = enrich.enrich_plays(plays.clean_plays(early_lines), _catalog(spark, tables_dir))
+    early_lines = input_log_lines(spark, tables_dir).join(arrived.select("log_file"), "log_file", "left_semi")
+    start = enrich.enrich_plays(plays.clean_plays(early_lines), clean_catalog_rows(spark, tables_dir))
     write_partitioned_parquet(start, output_path)
-    return rewrite_release_year(spark, output_path, _enriched(spark, tables_dir), year=year)
+    return rewrite_release_year(spark, output_path, enriched_rows(spark, tables_dir), year=year)
 
 
 # Graphs and segments.
@@ -333,9 +333,9 @@ def rewrite_warehouse_partitions(
 
 def co_watch_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of movies linked by binge transitions."""
-    return binge.co_watch_movie_components(_enriched(spark, tables_dir))
+    return binge.co_watch_movie_components(enriched_rows(spark, tables_dir))
 
 
 def viewer_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers grouped by the share of minutes they give each genre."""
-    return clusters.viewer_taste_clusters(_enriched(spark, tables_dir))
+    return clusters.viewer_taste_clusters(enriched_rows(spark, tables_dir))
