@@ -100,14 +100,24 @@ def user_genre_minutes(enriched: DataFrame) -> DataFrame:
     )
 
 
+def approx_distinct(column: str, lg_config_k: int = 14):
+    """Estimated distinct values of ``column`` with a mergeable HyperLogLog sketch.
+
+    The DataSketches sketch keeps at most 2^``lg_config_k`` small registers per group
+    (about 0.8% standard error at 14) and counts small sets exactly, so every estimate
+    stays within a few percent whether a group has ten or a billion distinct values.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k))
+
+
 def approx_genre_viewers(
-    enriched: DataFrame, year: str | int | None = DEFAULT_PLAY_YEAR, relative_sd: float = 0.01
+    enriched: DataFrame, year: str | int | None = DEFAULT_PLAY_YEAR, lg_config_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct users per genre with a HyperLogLog++ sketch of fixed size per genre."""
+    """Estimated distinct users per genre, one fixed-size sketch per genre."""
     return (
         genre_plays(plays_started_in(enriched, year), "userId")
         .groupBy("genre")
-        .agg(F.approx_count_distinct("userId", relative_sd).alias("viewers_estimate"))
+        .agg(approx_distinct("userId", lg_config_k).alias("viewers_estimate"))
     )
 
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playback.functions.times import is_valid_play_time, play_start_seconds
 from playback.operators.plays import CLEAN_PLAYS_SQL, PARSED_LINES_SQL, parse_log_lines
 
-_EPOCH = dt.datetime(1970, 1, 1)
+# A text literal: casting text to a zone-less timestamp never involves the session zone.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def epoch_seconds_of_wall_clock(ts_ntz: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playback.operators.enrich import ENRICH_PLAYS_SQL
+from playback.operators.genres import approx_distinct
 from playback.operators.plays import CLEAN_PLAYS_SQL
 
 
@@ -50,12 +51,12 @@ def daily_watch_minutes(plays: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_viewers(plays: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct viewers per play date, one fixed-size HyperLogLog++ sketch per date."""
+def approx_daily_viewers(plays: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct viewers per play date, one fixed-size HyperLogLog sketch per date."""
     return (
         _play_date(plays)
         .groupBy("play_date")
-        .agg(F.approx_count_distinct("userId", relative_sd).alias("viewers_estimate"))
+        .agg(approx_distinct("userId", lg_config_k).alias("viewers_estimate"))
     )
 
 
