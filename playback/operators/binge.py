@@ -9,11 +9,12 @@ Scale: one account can hold a large share of all plays, and a window
 partitioned by user alone would put its whole history in one task. The gap is
 therefore computed in two levels. Rows are windowed per (user, time bucket),
 where the bucket is a prefix of the start-time text (the hour by default), so a
-hot user is spread over thousands of tasks. The first row of each bucket then
-takes the previous row from a summary of one row per (user, bucket), windowed
-per user; a user's summary has at most one row per hour of history whatever the
-play volume. Because buckets are text prefixes, bucket order agrees with the
-row order for any text, valid time or not.
+hot user is spread over thousands of tasks; every row but the first of its
+bucket is then final. Only bucket edges (the first and last row of each bucket,
+at most two rows per user-hour whatever the play volume) are windowed per user,
+which gives each bucket's first row the last row of the user's previous bucket.
+Because buckets are text prefixes, bucket order agrees with the row order for
+any text, valid time or not.
 """
 
 from __future__ import annotations
