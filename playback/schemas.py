@@ -1,6 +1,6 @@
 """Schemas of the raw inputs and of every table the jobs produce.
 
-Column names are the data contract shared with downstream readers, so they are
+Column names are what downstream readers rely on, so they are
 kept exactly as published (camelCase play columns, snake_case catalog columns).
 Every field is nullable: file sources never enforce non-null constraints.
 """
