@@ -6,7 +6,7 @@ Beyond", SoCC 2014), which converges in O(log^2 n) rounds. Every round is a
 few aggregations and joins over the edge list; no node's neighbourhood is ever
 collected in one place. Each round's edges are checkpointed into the session's
 checkpoint folder, which cuts the growing lineage and lets a long run survive
-lost executors. The round loop stops when a round leaves the edges unchanged.
+lost executors. Rounds go on until one leaves the edges unchanged, however many that takes.
 """
 
 from __future__ import annotations
@@ -50,24 +50,29 @@ def small_star(edges: DataFrame) -> DataFrame:
     return _normalised(members)
 
 
-def connected_components(pairs: DataFrame, src: str, dst: str, max_rounds: int = 64) -> DataFrame:
+def _summary(edges: DataFrame) -> tuple:
+    """Number of edges and order-free sums of two hashes of them: equal for equal edge sets."""
+    halves = [F.sum(F.xxhash64(F.lit(seed), "a", "b").cast("decimal(38,0)")) for seed in (0, 1)]
+    return tuple(edges.agg(F.count(F.lit(1)), *halves).first())
+
+
+def connected_components(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     """``node, component_id, component_size`` for every node of the undirected graph ``pairs``.
 
     ``component_id`` is the smallest node reachable from the node; self-loops add
     the node but no connection.
     """
     shared_dir(pairs.sparkSession)
-    links = pairs.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
+    links = (
+        pairs.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .distinct()
+        .checkpoint()
     )
     nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-    edges = _normalised(links).checkpoint()
-    for _ in range(max_rounds):
-        nxt = small_star(large_star(edges)).checkpoint()
-        unchanged = nxt.exceptAll(edges).isEmpty() and edges.exceptAll(nxt).isEmpty()
-        edges = nxt
-        if unchanged:
-            break
+    edges, before = _normalised(links), None
+    while (now := _summary(edges)) != before:
+        edges, before = small_star(large_star(edges)).checkpoint(), now
     # Converged edges form stars around each component's smallest node.
     centre = edges.select(F.col("b").alias("node"), F.col("a").alias("component_id"))
     labelled = nodes.join(centre, "node", "left").select(
