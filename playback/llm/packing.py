@@ -8,6 +8,7 @@ packed independently: large enough for little padding, small enough for one task
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -151,17 +152,19 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, end_id: int | None =
     )
 
 
-def document_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def document_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Every piece of every document, its place in a sequence, and a checksum of its token ids.
 
-    The ids themselves stay on the map side; only their checksum is shuffled.
+    The ids themselves stay on the map side; only their checksum is shuffled. The tokenizer defaults to the word
+    vocabulary in the folder that ``TOKENIZER_DIR`` names.
     """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = cut_documents(document_ids(docs, tokenizer_path)).withColumn("ids", F.crc32("ids"))
     return assign_sequences(pieces.withColumnRenamed("ids", "ids_crc32"), docs.count()).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str) -> DataFrame:
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return document_pieces(table(spark, tables_dir, "documents"), tokenizer_path)

@@ -8,6 +8,7 @@ for the others, the encoder behind a bounded cache in each Python worker. Nothin
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -93,7 +94,11 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     return picked.mapInArrow(run, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_tokens long")
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str, model_path: str, limit: int = 4096) -> DataFrame:
-    """Tokens of every document, and whether they exceed a context of ``limit`` tokens."""
+def document_token_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of ``limit`` tokens.
+
+    The model defaults to the piece vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counts = count_tokens(table(spark, tables_dir, "documents"), model_path)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
