@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playback.llm.tables import table
-from playback.llm.text_arrays import LOWER, Chunk, chunks, mixed, runs
+from playback.llm.text_arrays import LOWER, Chunk, chunks, mixed, run_bounds, runs
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.8
@@ -136,7 +136,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
                     order = np.lexsort((items.item[hit], row[at]))
                     at, hit = at[order], hit[order]
                     starts = runs(row[at], items.item[hit])
-                    for a, b in zip(starts, np.append(starts[1:], len(at)), strict=True):
+                    for a, b in run_bounds(starts, len(at)):
                         found = tile(_common_runs(at[a:b], items.place[hit[a:b]]))
                         share = sum(t[0] for t in found) / items.sizes[items.item[hit[a]]]
                         if share >= min_coverage:

@@ -132,3 +132,8 @@ def runs(*keys: np.ndarray) -> np.ndarray:
         for key in keys:
             new[1:] |= key[1:] != key[:-1]
     return np.flatnonzero(new)
+
+
+def run_bounds(starts: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First row and row behind the last of each run that ``runs`` found in ``size`` rows."""
+    return zip(starts.tolist(), [*starts[1:].tolist(), size][: len(starts)], strict=True)
