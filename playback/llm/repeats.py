@@ -35,12 +35,12 @@ from pyspark.sql import functions as F
 
 from playback.llm.groups import whole_groups
 from playback.llm.tables import table
-from playback.llm.text_arrays import Chunk, SubstringHashes, chunks, marked_runs, mixed, runs
+from playback.llm.text_arrays import Chunk, SubstringHashes, chunks, marked_runs, mixed, run_bounds, runs
 
 LENGTH = 50
 SEED = 16
 #: Text bytes of one block of documents (a longer document is a block of its own).
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Distinct stretches that one task of step 2 should get.
 BUCKET_ENTRIES = 500_000
 _NO_ID = np.iinfo(np.int64).max
@@ -107,8 +107,7 @@ class Block:
         key, stretch = self.key[self.entry_start], self.stretch[self.entry_start]
         packed = np.stack([key, stretch], axis=1).astype("<u8").view(np.uint8).reshape(-1, 2, 8)[:, :, :6]
         bucket = (key * np.uint64(buckets)) >> np.uint64(48)
-        starts = runs(bucket)
-        for a, b in zip(starts, np.append(starts[1:], len(key)), strict=True):
+        for a, b in run_bounds(runs(bucket), len(key)):
             yield int(bucket[a]), packed[a:b].tobytes()
 
 
