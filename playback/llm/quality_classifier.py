@@ -83,11 +83,14 @@ class SubwordModel:
 
 
 def fit(rows: pa.Table, dimensions: int = 16, epochs: int = 5, rate: float = 16.0, seed: int = 1) -> SubwordModel:
-    """Learn from ``label, buckets, weights``; without labels of both kinds, only their share is learned."""
+    """Learn from ``label, buckets, weights``.
+
+    Without labels of both kinds only their share is learned; without any, every text counts as good.
+    """
     labels = rows["label"].to_numpy().astype(np.int64) if rows.num_rows else np.zeros(0, dtype=np.int64)
-    share = (np.bincount(labels, minlength=2)[:2] + 1) / (len(labels) + 2)
+    share = np.bincount(labels, minlength=2)[:2] + np.array([0.01, 1.0])
     rng = np.random.default_rng(seed)
-    model = SubwordModel(rng.uniform(-1, 1, (BUCKETS, dimensions)) / dimensions, np.zeros((dimensions, 2)), np.log(share))
+    model = SubwordModel(rng.uniform(-1, 1, (BUCKETS, dimensions)) / dimensions, np.zeros((dimensions, 2)), np.log(share / share.sum()))
     if len(set(labels.tolist())) < 2:
         return model
     lists = [rows[c].combine_chunks() for c in ("buckets", "weights")]
