@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from playback.llm.caches import WorkerCache
 from playback.llm.tables import table
@@ -29,24 +30,37 @@ _WORD_AND_MARKS = re.compile(r"(.*[^\W\d_])([!-&(-/:;=?@\[-`~]+)", re.DOTALL)
 _workers: dict[int, WorkerCache] = {}
 
 
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write the Latin letters beyond ASCII: one sign for each byte."""
+    signs = ByteLevel(add_prefix_space=False, use_regex=False)
+    return {code: signs.pre_tokenize_str(chr(code))[0][0] for code in range(0x80, 0x250)}
+
+
 def word_ids(tokenizer: Tokenizer) -> WorkerCache:
     """Token ids of a word (its UTF-8 bytes) as unsigned 32-bit numbers in bytes.
 
     For tokenizers that drop white space and lower-case, a text's ids are those of its words one after another,
-    and a word's ids those of its letters and of the punctuation behind them.
+    and a word's ids those of its letters and of the punctuation behind them. Plain Latin letters go straight to the
+    tokenizer's merges, as nothing before them would change or split such a word.
     """
+    model, letters = tokenizer.model, byte_letters()
+    direct = lambda text: array("I", [t.id for t in model.tokenize(text if text.isascii() else text.translate(letters))]).tobytes()
+    full = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    plain = all(direct(t) == full(t) for t in ("a", "words", "übergröße", "élève", "šačř"))
 
     def compute(word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
+        if plain and max(text) < "\u0250" and (lower := text.lower()).isalpha():
+            return direct(lower)
         if "<|" not in text:
             parts = _WORD_AND_MARKS.fullmatch(text)
             if parts and parts[1][-1].lower().isalpha():
                 return ids[parts[1].encode().lower()] + ids[parts[2].encode()]
             if word != (lower := word.lower()):
                 return ids[lower]
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return full(text)
 
-    ids = WorkerCache(compute)
+    ids = WorkerCache(compute, limit=500_000)
     return ids
 
 
