@@ -109,7 +109,7 @@ def file_licenses(files: DataFrame, id_col: str = "path", path_col: str = "path"
     needed = "|".join(re.escape(t) for t in required_terms(notices, min_cosine))
     pattern = rf"(?i)(?<![a-z0-9])(?:{needed})(?![a-z0-9])"
     lines = F.when(F.col(text_col).rlike(pattern), F.filter(F.split(text_col, "\n"), lambda line: line.rlike(pattern)))
-    parts = F.split(F.trim(F.lit("/"), F.col(path_col)), "/")
+    parts = F.split(F.trim(F.col(path_col), F.lit("/")), "/")
     read = files.select(
         F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/").alias("directory"), F.element_at(parts, -1).alias("name"), lines.alias("lines")
     ).checkpoint()  # texts are read once; what follows needs the few lines only
