@@ -146,15 +146,22 @@ class MaxentModel:
         )
 
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    odds = bias + weights[features[0]]
+def _odds(weights: np.ndarray, features: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log odds of every choice, the largest of each row 0."""
+    odds = bias + weights.take(features[0], axis=0)
     for rows in features[1:]:
-        odds += weights[rows]
+        odds += weights.take(rows, axis=0)
     odds -= odds.max(axis=1, keepdims=True)
-    odds -= np.log(np.exp(odds).sum(axis=1, keepdims=True))
     return odds
 
 
+def _log10_chance(weights: np.ndarray, features: np.ndarray, bias: np.ndarray, answer: np.ndarray) -> np.ndarray:
+    """Log10 of the softmax at each row's answer."""
+    odds = _odds(weights, features, bias)
+    chosen = odds[np.arange(len(odds)), answer]
+    return (chosen - np.log(np.exp(odds, out=odds).sum(axis=1))) / np.log(10)
+
+
 class _Steps:
     """Gradient steps on one weight table, smaller for features with much change behind them."""
 
@@ -163,14 +170,17 @@ class _Steps:
         self.seen = np.zeros(len(weights), dtype=np.int64)
 
     def take(self, features: np.ndarray, bias: np.ndarray, answer: np.ndarray) -> None:
-        wrong = np.exp(_log_softmax(self.weights, features, bias))
+        wrong = _odds(self.weights, features, bias)
+        np.exp(wrong, out=wrong)
+        wrong /= wrong.sum(axis=1, keepdims=True)
         wrong[np.arange(len(answer)), answer] -= 1
         flat = features.ravel()
         order = np.argsort(flat, kind="stable")
         rows = flat[order]
         starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
         rows = rows[starts]
-        slope = np.add.reduceat(wrong[order % len(answer)], starts, axis=0)
+        pairs = wrong.take(order % len(answer), axis=0).view(np.complex64)  # adds two columns at a time
+        slope = np.add.reduceat(pairs, starts, axis=0).view(np.float32)
         self.change[rows] += np.einsum("ij,ij->i", slope, slope)
         self.weights[rows] -= RATE * slope / np.sqrt(self.change[rows])[:, None]
         self.seen[rows] += np.diff(np.append(starts, len(flat)))
@@ -275,12 +285,10 @@ def score(docs: DataFrame, model: MaxentModel, counts: DataFrame, id_col: str =
                 value = np.where(kind < HEAD_CLASSES, 0.0, base - log_mass[np.maximum(kind - HEAD_CLASSES, 0)])
                 for at in range(0, len(rank), BATCH_TOKENS):
                     part = slice(at, at + BATCH_TOKENS)
-                    odds = _log_softmax(model.class_weights, kind_rows[:, part], model.class_bias)
-                    value[part] += odds[np.arange(len(odds)), kind[part]] / np.log(10)
+                    value[part] += _log10_chance(model.class_weights, kind_rows[:, part], model.class_bias, kind[part])
                     head = at + np.flatnonzero(kind[part] < HEAD_CLASSES)
                     if len(head):
-                        odds = _log_softmax(model.member_weights, member_rows[:, head], model.member_bias[kind[head]])
-                        value[head] += odds[np.arange(len(odds)), rank[head] % MEMBERS] / np.log(10)
+                        value[head] += _log10_chance(model.member_weights, member_rows[:, head], model.member_bias[kind[head]], rank[head] % MEMBERS)
                 size = np.bincount(tokens.row, minlength=chunk.rows)
                 total = lambda v: np.bincount(tokens.row, weights=v, minlength=chunk.rows)
                 rare = np.flatnonzero(~known)
