@@ -1,6 +1,6 @@
 """Column expressions that read the fields of a playback log line.
 
-A play line looks like ``[INFO] 2025-11-13 18:00:00|User:1001|Play:Movie_1|Dur:40``.
+A play line looks like ``[INFO] 2026-02-03 07:45:10|User:88|Play:Movie_517|Dur:95``.
 Parsing is positional: labels are not checked and extra fields are ignored.
 Every expression is total (never raises, whatever the session's ANSI setting),
 because the optimizer may evaluate it on lines a filter would later discard.

@@ -1,9 +1,8 @@
 """Audience segments: viewers grouped by the share of their minutes each genre gets.
 
-Each viewer becomes a vector of genre shares over the ``max_genres`` genres with
-most minutes overall (a small, bounded vocabulary taken with a top-k), and Spark
-ML's k-means groups the vectors. Everything runs as distributed DataFrame work;
-only the vocabulary reaches the driver.
+Each viewer becomes a vector of genre shares, with every genre in one of a fixed number of hashed
+slots, so the vectors keep their size however many genres there are. Spark ML's k-means groups them.
+The profiles are checkpointed, since k-means reads them many times.
 """
 
 from __future__ import annotations
@@ -14,44 +13,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playback.operators.genres import user_genre_minutes
+from playback.plans.workspace import shared_dir
 
+GENRE_SLOTS = 64
 
-def genre_share_profiles(enriched: DataFrame, max_genres: int = 20) -> tuple[DataFrame, list[str]]:
-    """Per viewer with positive minutes: total minutes and the share of each top genre."""
-    per_user_genre = user_genre_minutes(enriched).where(F.col("total_minutes") > 0)
-    vocabulary_rows = (
-        per_user_genre.groupBy("genre").agg(F.sum("total_minutes").alias("m"))
-        .orderBy(F.desc("m"), F.asc("genre")).limit(max_genres).collect()
-    )
-    vocabulary = [r["genre"] for r in vocabulary_rows]
-    # One conditional sum per vocabulary genre; genre texts are never used as column names,
-    # since genres may differ only in case.
-    minutes = [
-        F.sum(F.when(F.col("genre") == F.lit(g), F.col("total_minutes")).otherwise(F.lit(0))).alias(f"m_{i}")
-        for i, g in enumerate(vocabulary)
-    ]
-    per_user = per_user_genre.groupBy("userId").agg(F.sum("total_minutes").alias("total_minutes"), *minutes)
-    profiles = per_user.select(
+
+def genre_share_profiles(enriched: DataFrame, slots: int = GENRE_SLOTS) -> DataFrame:
+    """Per viewer with positive minutes: total minutes, the genre with most minutes (the first by name
+    if tied), its share, and ``share_0`` ... with the shares of each slot's genres."""
+    watched = user_genre_minutes(enriched).where(F.col("total_minutes") > 0)
+    watched = watched.withColumn("slot", F.pmod(F.xxhash64("genre"), F.lit(slots)))
+    in_slot = [F.sum(F.when(F.col("slot") == i, F.col("total_minutes")).otherwise(0)).alias(f"minutes_{i}") for i in range(slots)]
+    first = F.min_by("genre", F.struct(-F.col("total_minutes"), F.col("genre"))).alias("top_genre")
+    totals = watched.groupBy("userId").agg(F.sum("total_minutes").alias("total"), F.max("total_minutes").alias("most"), first, *in_slot)
+    return totals.select(
         "userId",
-        "total_minutes",
-        *[(F.col(f"m_{i}") / F.col("total_minutes")).alias(f"share_{i}") for i in range(len(vocabulary))],
+        F.col("total").alias("total_minutes"),
+        "top_genre",
+        (F.col("most") / F.col("total")).alias("top_genre_share"),
+        *[(F.col(f"minutes_{i}") / F.col("total")).alias(f"share_{i}") for i in range(slots)],
     )
-    return profiles, vocabulary
 
 
-def viewer_taste_clusters(enriched: DataFrame, k: int = 6, max_genres: int = 20, seed: int = 7) -> DataFrame:
+def viewer_taste_clusters(enriched: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """``userId, cluster, total_minutes, top_genre, top_genre_share`` for every viewer with positive minutes."""
-    profiles, vocabulary = genre_share_profiles(enriched, max_genres)
-    share_cols = [f"share_{i}" for i in range(len(vocabulary))]
-    features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(profiles)
+    shared_dir(enriched.sparkSession)
+    profiles = genre_share_profiles(enriched)
+    shares = [c for c in profiles.columns if c.startswith("share_")]
+    features = VectorAssembler(inputCols=shares, outputCol="features").transform(profiles).drop(*shares).checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    clustered = model.transform(features)
-    best = F.greatest(*[F.struct(F.col(c).alias("share"), F.lit(-i).alias("rank"), F.lit(g).alias("genre"))
-                        for i, (c, g) in enumerate(zip(share_cols, vocabulary))])
-    return clustered.select(
-        "userId",
-        F.col("cluster").cast("int").alias("cluster"),
-        "total_minutes",
-        best["genre"].alias("top_genre"),
-        best["share"].alias("top_genre_share"),
+    return model.transform(features).select(
+        "userId", F.col("cluster").cast("int").alias("cluster"), "total_minutes", "top_genre", "top_genre_share"
     )

@@ -4,9 +4,7 @@ The join is an inner equi-join on ``movieId = id``. Left to itself, Spark
 broadcasts the catalog when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks the
 real size at run time); a larger catalog is joined by shuffle, where adaptive
-skew handling splits the partitions of very popular movies. ``broadcast=True``
-asks for the broadcast explicitly; it is granted only after a bounded count has
-shown the catalog to hold at most ``broadcast_max_rows`` rows.
+skew handling splits the partitions of very popular movies.
 """
 
 from __future__ import annotations
@@ -19,21 +17,7 @@ from playback.operators.plays import CLEAN_PLAYS_SQL
 from playback.schemas import ENRICHED_COLUMNS
 
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def enrich_plays(
-    plays: DataFrame,
-    catalog: DataFrame,
-    broadcast: bool = False,
-    keep: tuple[str, ...] = (),
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def enrich_plays(plays: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Plays with the title, genres, release year and country of their movie.
 
     One row per (play, catalog row) pair with ``movieId = id``: plays of unknown
@@ -43,8 +27,6 @@ def enrich_plays(
     movies = catalog.where(F.col("id").isNotNull()).select(
         F.col("id").alias("movieId"), "title", "genres", "year", "country"
     )
-    if broadcast and fits_broadcast(movies, broadcast_max_rows):
-        movies = F.broadcast(movies)
     return plays.join(movies, "movieId", "inner").select(*ENRICHED_COLUMNS, *keep)
 
 

@@ -96,8 +96,8 @@ def filter_binge_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_catalog_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plays joined to the catalog with the catalog explicitly broadcast."""
-    return enrich.enrich_plays(jobs.clean_play_rows(spark, tables_dir), jobs.clean_catalog_rows(spark, tables_dir), broadcast=True)
+    """Plays joined to the catalog, which Spark broadcasts while its bytes stay under the threshold."""
+    return enrich.enrich_plays(jobs.clean_play_rows(spark, tables_dir), jobs.clean_catalog_rows(spark, tables_dir))
 
 
 # Aggregations, windows and ordering.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from playback.operators.clusters import viewer_taste_clusters
 from playback.operators.graph import connected_components
 from playback.plans import jobs
 
@@ -65,7 +66,7 @@ def union_find_components(edges):
 
 def test_components_match_union_find(spark):
     # Made-up graph: a long path, a star, a self-loop only node, repeated and reversed edges.
-    edges = [(i, i + 1) for i in range(20, 40)] + [(5, k) for k in range(6, 12)] + [(99, 99), (3, 4), (4, 3), (3, 4)]
+    edges = [(i, i + 1) for i in range(200, 500)] + [(5, k) for k in range(6, 12)] + [(99, 99), (3, 4), (4, 3), (3, 4)]
     df = spark.createDataFrame(edges, "a long, b long")
     got = {r.node: (r.component_id, r.component_size) for r in connected_components(df, "a", "b").collect()}
     assert got == union_find_components(edges)
@@ -75,3 +76,11 @@ def test_co_watch_components_match_union_find(spark, small_tables):
     pairs = [(r.prev_movie_id, r.movie_id) for r in jobs.binge_movie_pairs(spark, small_tables).collect()]
     got = {r.movieId: (r.component_id, r.component_size) for r in jobs.co_watch_movie_components(spark, small_tables).collect()}
     assert got == union_find_components(pairs)
+
+
+def test_taste_clusters_know_every_genre(spark):
+    # Made-up plays: thirty genres, each with a viewer of its own.
+    rows = [(u, f"G{u:02d}", 100 - u) for u in range(30)] + [(99, "G01,G29", 10), (99, "G29", 5)]
+    enriched = spark.createDataFrame(rows, "userId long, genres string, durationWatched long")
+    got = {r.userId: (r.top_genre, round(r.top_genre_share, 3)) for r in viewer_taste_clusters(enriched).collect()}
+    assert got == {u: (f"G{u:02d}", 1.0) for u in range(30)} | {99: ("G29", 0.6)}

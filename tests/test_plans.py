@@ -36,16 +36,11 @@ def test_catalog_scan_is_pruned(spark, small_tables):
     assert "ReadSchema: struct<record_id:bigint,catalog_file:string,value:string>" in plan
 
 
-def test_forced_broadcast_is_size_checked(spark, small_tables):
-    from playback.operators.enrich import enrich_plays
-
-    plays_df = jobs.clean_play_rows(spark, small_tables)
-    catalog_df = jobs.clean_catalog_rows(spark, small_tables)
+def test_catalog_is_broadcast_by_its_bytes_only(spark, small_tables):
+    join = lambda: plan_of(jobs.enrich_plays(spark, small_tables))
+    assert "BroadcastHashJoin" in join()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small = plan_of(enrich_plays(plays_df, catalog_df, broadcast=True))
-        too_big = plan_of(enrich_plays(plays_df, catalog_df, broadcast=True, broadcast_max_rows=10))
+        assert "BroadcastHashJoin" not in join()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin Inner" in small or "BroadcastHashJoin [movieId" in small
-    assert "SortMergeJoin" in too_big or "ShuffledHashJoin" in too_big
