@@ -4,8 +4,8 @@ Lines of a file are compared with known licence notices by the cosine of their T
 a licence file speaks for its directory; files without a notice of their own inherit from the nearest directory
 above them that has one. All steps are Spark expressions and joins.
 
-Only lines that can reach the required cosine are split into terms: from each notice's heaviest terms, the
-fewest are taken whose absence leaves too little weight, and a line must have one of them.
+Only lines that can reach the required cosine are split into terms: of each notice's terms, the longest (the rarest
+in ordinary text) are taken until the others have too little weight, and a line must have one of them.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 MIN_COSINE = 0.8
+#: Words that ordinary English text is full of: they select lines only where nothing else would do.
+FUNCTION_WORDS = frozenset("a an and any as at be by for from has if in is it may not of on or that the this to under use was were with you".split())
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)s?([.\-_].*)?$"
 
@@ -68,7 +70,7 @@ def required_terms(notices: list[tuple[str, str]], min_cosine: float) -> list[st
     needed = set()
     for vector in vectors.values():
         rest = 1.0
-        for weight, term in sorted(vector, reverse=True):
+        for weight, term in sorted(vector, key=lambda v: (v[1] in FUNCTION_WORDS, -len(v[1]), v)):
             if rest < min_cosine**2:
                 break
             needed.add(term)
