@@ -54,6 +54,28 @@ def flag_binge(gap: F.Column, min_gap: float = DEFAULT_MIN_GAP_MINUTES, max_gap:
     return F.coalesce((gap > F.lit(min_gap)) & (gap < F.lit(max_gap)), F.lit(False))
 
 
+def _within_buckets(
+    enriched: DataFrame, tz: str, bucket_chars: int, keep: tuple[str, ...] = (), tiebreak: tuple[str, ...] = ()
+) -> DataFrame:
+    """Rows with start, end, bucket, position in the bucket (``seq``) and the row before them in it (``prev``)."""
+    start = play_start_seconds(F.col("timestamp"), tz)
+    plays = (
+        enriched.select("userId", "movieId", "timestamp", "durationWatched", *keep)
+        .withColumn("start_seconds", start)
+        .withColumn("end_seconds", play_end_seconds(F.col("start_seconds"), F.col("durationWatched")))
+        .withColumn("bucket", F.substring("timestamp", 1, bucket_chars))
+        # What the next row needs to know about this one.
+        .withColumn("ending", F.struct(F.col("end_seconds").alias("end_seconds"), F.col("movieId").alias("movieId")))
+    )
+    in_bucket = Window.partitionBy("userId", "bucket").orderBy(*PLAY_ORDER, *tiebreak)
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        plays.withColumn("prev", F.lag("ending").over(in_bucket))
+        .withColumn("seq", F.row_number().over(in_bucket))
+        .withColumn("rows_in_bucket", F.count(F.lit(1)).over(whole_bucket))
+    )
+
+
 def play_gaps(
     enriched: DataFrame,
     tz: str = "UTC",
@@ -71,23 +93,7 @@ def play_gaps(
     operators built on top of this one. ``tiebreak`` orders rows tied on the play
     order (copies of one play joined to repeated catalog ids) by further columns.
     """
-    start = play_start_seconds(F.col("timestamp"), tz)
-    plays = (
-        enriched.select("userId", "movieId", "timestamp", "durationWatched", *keep)
-        .withColumn("start_seconds", start)
-        .withColumn("end_seconds", play_end_seconds(F.col("start_seconds"), F.col("durationWatched")))
-        .withColumn("bucket", F.substring("timestamp", 1, bucket_chars))
-        # What the next row needs to know about this one.
-        .withColumn("ending", F.struct(F.col("end_seconds").alias("end_seconds"), F.col("movieId").alias("movieId")))
-    )
-    order = (*PLAY_ORDER, *tiebreak)
-    in_bucket = Window.partitionBy("userId", "bucket").orderBy(*order)
-    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = (
-        plays.withColumn("prev", F.lag("ending").over(in_bucket))
-        .withColumn("seq", F.row_number().over(in_bucket))
-        .withColumn("rows_in_bucket", F.count(F.lit(1)).over(whole_bucket))
-    )
+    local = _within_buckets(enriched, tz, bucket_chars, keep, tiebreak)
 
     def finish(rows, prev_end, prev_movie):
         gap = gap_minutes(F.col("start_seconds"), prev_end)
@@ -135,9 +141,44 @@ def sort_users_by_binges(binge_counts: DataFrame) -> DataFrame:
     return binge_counts.orderBy(F.desc("binge_count"), F.asc("userId"))
 
 
-def top_binge_watchers(enriched: DataFrame, **gap_options) -> DataFrame:
-    """Users ranked by how many plays they began within the gap bounds after their previous play."""
-    return sort_users_by_binges(count_binges_by_user(play_gaps(enriched, **gap_options)))
+def _flagged_within_buckets(enriched: DataFrame, tz: str, min_gap: float, max_gap: float, bucket_chars: int) -> DataFrame:
+    """Rows with ``inner_binge``: 1 for a binge after another row of its bucket, 0 for any other row."""
+    gap = gap_minutes(F.col("start_seconds"), F.col("prev.end_seconds"))
+    flag = flag_binge(gap, min_gap, max_gap).cast("long")
+    return _within_buckets(enriched, tz, bucket_chars).select(
+        "userId", "bucket", "seq", "start_seconds", "end_seconds", flag.alias("inner_binge")
+    )
+
+
+def _edges() -> list[F.Column]:
+    """Start of a group's first row and end of its last one: all that its neighbours need to know."""
+    return [F.min_by("start_seconds", "seq").alias("first_start"), F.max_by("end_seconds", "seq").alias("last_end")]
+
+
+def _first_row_binge(min_gap: float, max_gap: float) -> F.Column:
+    """Over one summary row per (user, bucket): 1 if the bucket's first row is a binge after the bucket before."""
+    previous_end = F.lag("last_end").over(Window.partitionBy("userId").orderBy("bucket"))
+    return flag_binge(gap_minutes(F.col("first_start"), previous_end), min_gap, max_gap).cast("long")
+
+
+def top_binge_watchers(
+    enriched: DataFrame,
+    tz: str = "UTC",
+    min_gap_minutes: float = DEFAULT_MIN_GAP_MINUTES,
+    max_gap_minutes: float = DEFAULT_MAX_GAP_MINUTES,
+    bucket_chars: int = DEFAULT_BUCKET_CHARS,
+) -> DataFrame:
+    """Users ranked by how many plays they began within the gap bounds after their previous play.
+
+    Each (user, bucket) is reduced to one row where its plays lie, so a second shuffle only
+    carries these summaries.
+    """
+    rows = _flagged_within_buckets(enriched, tz, min_gap_minutes, max_gap_minutes, bucket_chars)
+    buckets = rows.groupBy("userId", "bucket").agg(F.sum("inner_binge").alias("inner_binges"), *_edges())
+    counted = buckets.select("userId", (F.col("inner_binges") + _first_row_binge(min_gap_minutes, max_gap_minutes)).alias("binges"))
+    return sort_users_by_binges(
+        counted.groupBy("userId").agg(F.sum("binges").alias("binge_count")).where(F.col("binge_count") > 0)
+    )
 
 
 def monthly_binge_counts(enriched: DataFrame, **gap_options) -> DataFrame:
@@ -149,31 +190,65 @@ def monthly_binge_counts(enriched: DataFrame, **gap_options) -> DataFrame:
     )
 
 
-def longest_binge_streak(enriched: DataFrame, **gap_options) -> DataFrame:
+def longest_binge_streak(
+    enriched: DataFrame,
+    tz: str = "UTC",
+    min_gap_minutes: float = DEFAULT_MIN_GAP_MINUTES,
+    max_gap_minutes: float = DEFAULT_MAX_GAP_MINUTES,
+    bucket_chars: int = DEFAULT_BUCKET_CHARS,
+) -> DataFrame:
     """Per user with a binge: the number of maximal runs of consecutive binge rows and the longest run.
 
-    A run is identified by the number of non-binge rows before it in the user's
-    order. That count is a running sum inside each (user, bucket) plus the
-    non-binge rows of all earlier buckets, taken from the per-bucket summary, so
-    no user's history is ever ordered in a single task.
+    Every (user, bucket) becomes one row: the binges that may continue the run of the bucket before
+    (``head``), those that the next bucket may continue (``tail``), and the runs in between. Runs are
+    then joined along these summaries, so no user's history is ever ordered in a single task.
     """
-    gaps = play_gaps(enriched, internal=True, **gap_options)
-    upto_row = Window.partitionBy("userId", "bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    breaks = F.when(F.col("is_binge"), 0).otherwise(1)
-    local = gaps.select("userId", "bucket", "is_binge", F.sum(breaks).over(upto_row).alias("breaks_so_far"))
-    per_bucket = local.groupBy("userId", "bucket").agg(F.max("breaks_so_far").alias("breaks"))
-    earlier = Window.partitionBy("userId").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "userId", "bucket", F.coalesce(F.sum("breaks").over(earlier), F.lit(0)).alias("offset")
-    )
+    rows = _flagged_within_buckets(enriched, tz, min_gap_minutes, max_gap_minutes, bucket_chars)
+    so_far = Window.partitionBy("userId", "bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    # The first row of a bucket breaks nothing here: the bucket before decides about it.
+    breaks = ((F.col("seq") > 1) & (F.col("inner_binge") == 0)).cast("long")
     runs = (
-        local.where("is_binge")
-        .join(offsets, ["userId", "bucket"], "inner")
-        .groupBy("userId", (F.col("offset") + F.col("breaks_so_far")).alias("run"))
-        .agg(F.count(F.lit(1)).alias("length"))
+        rows.withColumn("run", F.sum(breaks).over(so_far))
+        .groupBy("userId", "bucket", "run")
+        .agg(F.sum("inner_binge").alias("length"), F.min("seq").alias("seq"), *_edges())
     )
-    return runs.groupBy("userId").agg(
-        F.count(F.lit(1)).alias("streaks"), F.max("length").alias("longest_streak")
+    later = (F.col("run") > 0) & (F.col("length") > 0)
+    buckets = runs.groupBy("userId", "bucket").agg(
+        F.max("run").alias("breaks"),
+        F.min_by("length", "run").alias("head"),
+        F.max_by("length", "run").alias("tail"),
+        F.count_if(later).alias("later_runs"),
+        F.coalesce(F.max(F.when(later, F.col("length"))), F.lit(0)).alias("longest_later"),
+        F.min_by("first_start", "run").alias("first_start"),
+        F.max_by("last_end", "run").alias("last_end"),
+    )
+    upto = Window.partitionBy("userId").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    split = (F.col("breaks") > 0).cast("long")
+    chained = (
+        buckets.withColumn("first", _first_row_binge(min_gap_minutes, max_gap_minutes))
+        .withColumn("chain", F.sum(F.lit(1) - F.col("first") + split).over(upto))
+        # A tail run is counted where its chain is; the other later runs end inside the bucket.
+        .withColumn("closed_runs", F.col("later_runs") - (split * (F.col("tail") > 0).cast("long")))
+    )
+    head = F.struct(
+        (F.col("chain") - split).alias("chain"), (F.col("first") + F.col("head")).alias("length"),
+        F.col("closed_runs").alias("closed_runs"), F.col("longest_later").alias("longest_closed"),
+    )
+    tail = F.struct(
+        F.col("chain").alias("chain"), F.col("tail").alias("length"),
+        F.lit(0).cast("long").alias("closed_runs"), F.lit(0).cast("long").alias("longest_closed"),
+    )
+    pieces = chained.select("userId", F.inline(F.when(split > 0, F.array(head, tail)).otherwise(F.array(head))))
+    streaks = pieces.groupBy("userId", "chain").agg(
+        F.sum("length").alias("length"), F.sum("closed_runs").alias("closed_runs"), F.max("longest_closed").alias("longest_closed")
+    )
+    return (
+        streaks.groupBy("userId")
+        .agg(
+            (F.count_if(F.col("length") > 0) + F.sum("closed_runs")).alias("streaks"),
+            F.greatest(F.max("length"), F.max("longest_closed")).alias("longest_streak"),
+        )
+        .where(F.col("longest_streak") > 0)
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playback.operators import binge, catalog, clusters, enrich, genres, plays, quality, watch
+from playback.operators import audience, binge, catalog, clusters, enrich, genres, plays, quality, watch
 from playback.operators.ranking import top_k
 from playback.plans import incremental, pipeline
 from playback.plans.warehouse import read_warehouse, rewrite_release_year, write_partitioned_parquet
@@ -216,6 +216,24 @@ def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watch.approx_top_movies(enriched_rows(spark, tables_dir))
 
 
+# Audience.
+
+
+def viewing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each viewer's sessions, separated by pauses of 20 minutes or more."""
+    return audience.viewing_sessions(clean_play_rows(spark, tables_dir))
+
+
+def peak_concurrent_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most plays running at once on each date, and when."""
+    return audience.peak_concurrent_streams(clean_play_rows(spark, tables_dir))
+
+
+def viewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many viewers of each starting month still watch in later months."""
+    return audience.viewer_retention(clean_play_rows(spark, tables_dir))
+
+
 # Data quality.
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import normalised
-from playback.operators import binge, catalog, enrich, genres, plays, quality, watch
+from playback.operators import audience, binge, catalog, enrich, genres, plays, quality, watch
 from playback.plans import jobs
 
 CASES = {
@@ -30,6 +30,9 @@ CASES = {
     "user_watch_minutes": watch.USER_WATCH_MINUTES_SQL,
     "movie_watch_minutes": watch.MOVIE_WATCH_MINUTES_SQL,
     "daily_watch_minutes": watch.DAILY_WATCH_MINUTES_SQL,
+    "viewing_sessions": audience.VIEWING_SESSIONS_SQL,
+    "peak_concurrent_streams": audience.PEAK_CONCURRENT_STREAMS_SQL,
+    "viewer_retention": audience.VIEWER_RETENTION_SQL,
     "duplicate_catalog_ids": catalog.DUPLICATE_CATALOG_IDS_SQL,
     "unmatched_plays": enrich.UNMATCHED_PLAYS_SQL,
     "warehouse_partition_counts": enrich.WAREHOUSE_PARTITION_COUNTS_SQL,
