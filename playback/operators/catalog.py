@@ -51,13 +51,14 @@ def catalog_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_catalog_fields(raw: DataFrame) -> DataFrame:
+def clean_catalog_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the six text fields of catalog records, dropping records with a malformed id.
 
     The id must be NULL or an optionally signed ASCII integer fitting 64 bits.
     Genres get commas for pipes (NULL becomes ``Unknown``), the price loses its
     ``$`` signs, ``invalid-date`` becomes ``ERROR`` and ``year`` is the release
     date's text before its first ``-``. Repeated ids and records are kept.
+    ``keep`` names further columns to carry after these.
     """
     marked_date = marked_release_date(F.col("release_date"))
     return raw.where(is_valid_catalog_id(F.col("id"))).select(
@@ -68,9 +69,17 @@ def clean_catalog_fields(raw: DataFrame) -> DataFrame:
         marked_date.alias("release_date"),
         F.col("country"),
         release_year(marked_date).alias("year"),
+        *keep,
     )
 
 
+def newest_catalog(lines: DataFrame) -> DataFrame:
+    """Clean catalog rows with an id, only the one with the greatest ``record_id`` for each."""
+    rows = clean_catalog_fields(catalog_records(lines), keep=("record_id",)).where(F.col("id").isNotNull())
+    fields = [c for c in rows.columns if c not in ("id", "record_id")]
+    return rows.groupBy("id").agg(F.max_by(F.struct(*fields), "record_id").alias("newest")).select("id", "newest.*")
+
+
 def clean_catalog(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Typed catalog rows from CSV text lines; ``strict`` also drops records without exactly six fields."""
     records = catalog_records(lines)
@@ -154,7 +163,7 @@ FROM fields
 """
 
 
-def _clean_catalog_sql(strict: bool) -> str:
+def _clean_catalog_sql(strict: bool, keep: str = "") -> str:
     field_rule = " AND fields = 6" if strict else ""
     return f"""
 WITH r AS ({CATALOG_RECORDS_SQL}), kept AS (SELECT * FROM r WHERE valid_id{field_rule})
@@ -163,13 +172,15 @@ SELECT TRY_CAST(id AS BIGINT) AS id, title,
   TRY_CAST(NULLIF(regexp_extract(replace(subscription_price, '$', ''), '^ *([+-]?[0-9]+(\\.[0-9]+)?) *$', 1), '') AS DOUBLE) AS subscription_price,
   replace(release_date, 'invalid-date', 'ERROR') AS release_date,
   country,
-  split_part(replace(release_date, 'invalid-date', 'ERROR'), '-', 1) AS year
+  split_part(replace(release_date, 'invalid-date', 'ERROR'), '-', 1) AS year{keep}
 FROM kept
 """
 
 
 CLEAN_CATALOG_SQL = _clean_catalog_sql(strict=False)
 CLEAN_CATALOG_STRICT_SQL = _clean_catalog_sql(strict=True)
+NEWEST_CATALOG_SQL = f"""SELECT * EXCLUDE record_id FROM ({_clean_catalog_sql(strict=False, keep=", record_id")})
+WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_id DESC) = 1"""
 
 REJECTED_CATALOG_RECORDS_SQL = f"""
 WITH r AS ({CATALOG_RECORDS_SQL})

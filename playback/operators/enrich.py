@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playback.operators.catalog import CLEAN_CATALOG_SQL
+from playback.operators.catalog import CLEAN_CATALOG_SQL, NEWEST_CATALOG_SQL
 from playback.operators.plays import CLEAN_PLAYS_SQL
 from playback.schemas import ENRICHED_COLUMNS
 
@@ -72,6 +72,11 @@ WAREHOUSE_ROWS_SQL = f"""WITH enriched AS ({ENRICH_PLAYS_SQL})
 SELECT userId, movieId, durationWatched, timestamp, title, genres, NULLIF(year, '') AS year, NULLIF(country, '') AS country
 FROM enriched"""
 
+# Each distinct play once, with the newest catalog record of its movie, as the warehouse returns it.
+DEDUPLICATED_ROWS_SQL = f"""SELECT p.userId, p.movieId, p.durationWatched, p.timestamp, c.title, c.genres,
+  NULLIF(c.year, '') AS year, NULLIF(c.country, '') AS country
+FROM (SELECT DISTINCT * FROM ({CLEAN_PLAYS_SQL})) p JOIN ({NEWEST_CATALOG_SQL}) c ON p.movieId = c.id"""
+
 # The warehouse rows of release year 2024 and country US.
 WAREHOUSE_2024_US_SQL = f"""WITH enriched AS ({ENRICH_PLAYS_SQL})
 SELECT * FROM enriched WHERE year = '2024' AND country = 'US'"""

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playback.operators import audience, binge, catalog, clusters, enrich, genres, plays, quality, watch
+from playback.operators import audience, binge, catalog, clusters, enrich, genres, plays, quality, recommend, watch
 from playback.operators.ranking import top_k
 from playback.plans import incremental, pipeline
 from playback.plans.warehouse import read_warehouse, rewrite_release_year, write_partitioned_parquet
-from playback.plans.workspace import new_work_dir
+from playback.plans.workspace import new_work_dir, staged
 from playback.sources.tables import (
     CATALOG_TABLE,
     DELIVERY_TABLE,
@@ -307,12 +307,20 @@ def playback_warehouse_run(spark: SparkSession, tables_dir: str, output_path: st
     return read_warehouse(spark, output_path)
 
 
+def deduplicated_warehouse_run(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Replaces the warehouse with each distinct play once, joined to its movie's newest record; returns it read back."""
+    output_path = output_path or new_work_dir(spark, "warehouse")
+    movies = catalog.newest_catalog(input_catalog_lines(spark, tables_dir))
+    write_partitioned_parquet(enrich.enrich_plays(clean_play_rows(spark, tables_dir).distinct(), movies), output_path)
+    return read_warehouse(spark, output_path)
+
+
 def read_warehouse_pruned(
     spark: SparkSession, tables_dir: str, year: str | None = "2024", country: str | None = "US"
 ) -> DataFrame:
-    """Runs the batch into a fresh warehouse, then reads one release year and country back."""
+    """Writes a fresh warehouse, then reads one release year and country back."""
     output_path = new_work_dir(spark, "warehouse")
-    pipeline.run_pipeline(spark, enriched_rows(spark, tables_dir), output_path, show=False)
+    write_partitioned_parquet(enriched_rows(spark, tables_dir), output_path)
     return read_warehouse(spark, output_path, year=year, country=country)
 
 
@@ -357,3 +365,18 @@ def co_watch_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def viewer_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers grouped by the share of minutes they give each genre."""
     return clusters.viewer_taste_clusters(enriched_rows(spark, tables_dir))
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, learn_before: str = "2026-03-01") -> DataFrame:
+    """Ten new movies for every viewer, learned from plays before a date.
+
+    Shows how many of them the viewers watched afterwards, next to the same number for the most popular new movies.
+    """
+    enriched = enriched_rows(spark, tables_dir)
+    watched = recommend.watched_movies(enriched.where(F.col("timestamp") < learn_before))
+    lists = staged(recommend.recommend_movies(watched), "recommendations")
+    later = staged(enriched.where(F.col("timestamp") >= learn_before).select("userId", "movieId").distinct(), "later-plays")
+    hits = recommend.recommendation_hits(lists, later)
+    popular = recommend.recommendation_hits(recommend.new_popular_movies(watched, considered=10), later)
+    print(f"recommended movies watched later: {hits}; most popular movies watched later: {popular}")
+    return lists

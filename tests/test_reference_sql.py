@@ -12,6 +12,7 @@ CASES = {
     "clean_plays": plays.CLEAN_PLAYS_SQL,
     "clean_catalog": catalog.CLEAN_CATALOG_SQL,
     "clean_catalog_strict": catalog.CLEAN_CATALOG_STRICT_SQL,
+    "deduplicated_warehouse_run": enrich.DEDUPLICATED_ROWS_SQL,
     "enrich_plays": enrich.ENRICH_PLAYS_SQL,
     "top_genres_all_years": genres.TOP_GENRES_ALL_YEARS_SQL,
     "genre_minutes_by_play_year": genres.GENRE_MINUTES_BY_PLAY_YEAR_SQL,
