@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playback.operators.enrich import ENRICH_PLAYS_SQL
 from playback.operators.genres import approx_distinct
 from playback.operators.plays import CLEAN_PLAYS_SQL
+from playback.plans.workspace import staged
 
 
 def user_watch_minutes(plays: DataFrame) -> DataFrame:
@@ -69,8 +70,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="int64")
+    summary, rows = pd.Series(dtype="int64"), 0
     for batch in batches:
+        rows += len(batch)
         counts = batch["movieId"].value_counts()
         summary = summary.add(counts, fill_value=0).astype("int64")
         if len(summary) > counters:
@@ -78,6 +80,8 @@ def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.
             cut = summary.nlargest(counters + 1).iloc[-1]
             summary = summary[summary > cut] - cut
     yield pd.DataFrame({"movieId": summary.index.astype("int64"), "count": summary.values.astype("int64")})
+    # The row without a movie says how many rows the partition has.
+    yield pd.DataFrame({"movieId": pd.array([None], dtype="Int64"), "count": [rows]})
 
 
 def approx_top_movies(
@@ -90,13 +94,14 @@ def approx_top_movies(
     movie, and a movie is reported when its estimate reaches ``report_share`` of
     all rows. With n rows an estimate is at most n / (counters + 1) below the true
     count: with the defaults every movie holding 1% of plays is reported, none
-    under 0.5% is, and every estimate is within 0.05% of n.
+    under 0.5% is, and every estimate is within 0.05% of n. The summed summaries are staged, so the
+    plays are read once for the estimates and n.
     """
-    movies = enriched.select(F.col("movieId").cast("long"))
+    movies = enriched.select(F.col("movieId").cast("long")).where(F.col("movieId").isNotNull())
     summaries = movies.mapInPandas(lambda it: _misra_gries(it, counters), "movieId long, count long")
-    estimates = summaries.groupBy("movieId").agg(F.sum("count").alias("plays_estimate"))
-    total_rows = enriched.agg(F.count(F.lit(1))).scalar()
-    return estimates.where(F.col("plays_estimate") >= total_rows * F.lit(report_share))
+    estimates = staged(summaries.groupBy("movieId").agg(F.sum("count").alias("plays_estimate")), "movie-estimates")
+    total_rows = estimates.where(F.col("movieId").isNull()).select("plays_estimate").scalar()
+    return estimates.where(F.col("movieId").isNotNull() & (F.col("plays_estimate") >= total_rows * F.lit(report_share)))
 
 
 # Reference SQL (DuckDB, over ``server_logs`` and ``movie_catalog``) stating what the exact queries return.

@@ -1,18 +1,16 @@
 """Loading log files into the warehouse as they arrive, each exactly once.
 
-Files are taken in order of their first arrival (earliest ``delivered_at``, then
-smallest ``delivery_id``); later arrivals of a loaded file are skipped. Every
-batch of files gets a fresh load id: its enriched rows are appended to the
-(year, country) folders together with that id, and only afterwards is the batch
-committed by appending one small manifest file (``_loaded_files``) that lists
-its files and id. Readers keep only rows of committed loads, so a job stopped
-between the two writes leaves nothing visible; on restart the uncommitted files
-are simply loaded again under a new id. Nothing is ever deleted or rewritten.
-
-Each batch selects its lines with a semi join on ``log_file`` against the batch's
-file list, whose size is bounded by ``max_files_per_batch`` and is therefore
-broadcast; a log table partitioned by file or arrival day turns that into
-partition pruning.
+A load takes the delivered files that no earlier load committed: the whole backlog in one pass over the
+log lines, or the next few files in order of first arrival (earliest ``delivered_at``, then smallest
+``delivery_id``). Later arrivals of a loaded file are skipped. The load
+
+1. writes its list of files, under a fresh load id, so that arrivals during the load cannot change it,
+2. appends the enriched rows of these files, tagged with the id, to the (year, country) folders,
+3. commits by recording the id.
+
+``read_warehouse`` returns only rows of committed loads, so a job stopped at any point leaves nothing
+visible, and the next load takes the same files again. Nothing is deleted or rewritten, and no list of
+files passes through Spark's driver.
 """
 
 from __future__ import annotations
@@ -21,66 +19,40 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from playback.operators.catalog import CLEAN_CATALOG_SQL
 from playback.operators.enrich import enrich_plays
 from playback.operators.plays import CLEAN_PLAYS_SQL, clean_plays
 from playback.operators.quality import first_deliveries
-from playback.plans.warehouse import append_partitioned_parquet
+from playback.plans.warehouse import (
+    COMMITTED_LOADS_DIR,
+    LOAD_ID,
+    LOADED_FILES_DIR,
+    append_partitioned_parquet,
+    beside_partitions,
+    committed_loads,
+)
 from playback.plans.workspace import path_exists
-from playback.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 
-MANIFEST_DIR = "_loaded_files"
-LOAD_ID = "load_id"
+_FILES_SCHEMA = f"log_file string, first_delivered_at timestamp_ntz, {LOAD_ID} string"
 
-_MANIFEST_SCHEMA = "log_file string, load_id string, first_delivered_at timestamp_ntz, committed_at timestamp"
-_LOADED_SCHEMA = StructType(ENRICHED_SCHEMA.fields + [StructField(LOAD_ID, StringType(), True)])
 
-
-def manifest_path(warehouse_path: str) -> str:
-    return f"{warehouse_path.rstrip('/')}/{MANIFEST_DIR}"
+def _listed_files(spark: SparkSession, warehouse_path: str) -> DataFrame:
+    path = beside_partitions(warehouse_path, LOADED_FILES_DIR)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _FILES_SCHEMA)
+    return spark.read.schema(_FILES_SCHEMA).parquet(path)
 
 
 def loaded_files(spark: SparkSession, warehouse_path: str) -> DataFrame:
     """Files committed to the warehouse so far, with the load that committed them."""
-    path = manifest_path(warehouse_path)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _MANIFEST_SCHEMA)
-    return spark.read.schema(_MANIFEST_SCHEMA).parquet(path)
+    return _listed_files(spark, warehouse_path).join(committed_loads(spark, warehouse_path), LOAD_ID, "left_semi")
 
 
 def pending_files(spark: SparkSession, deliveries: DataFrame, warehouse_path: str) -> DataFrame:
-    """Delivered files not yet committed, with their first arrival, in arrival order."""
-    first = first_deliveries(deliveries)
+    """Delivered files not yet committed, with their first arrival."""
     done = loaded_files(spark, warehouse_path).select("log_file")
-    return first.join(done, "log_file", "left_anti").orderBy("first_delivered_at", "delivery_id")
-
-
-def load_next_batch(
-    spark: SparkSession,
-    lines: DataFrame,
-    deliveries: DataFrame,
-    catalog: DataFrame,
-    warehouse_path: str,
-    max_files_per_batch: int = 1000,
-) -> int:
-    """Load the next ``max_files_per_batch`` pending files; returns how many files were committed."""
-    batch = pending_files(spark, deliveries, warehouse_path).limit(max_files_per_batch)
-    files = batch.select("log_file", "first_delivered_at").collect()
-    if not files:
-        return 0
-    load_id = uuid.uuid4().hex
-    batch_files = spark.createDataFrame(files, "log_file string, first_delivered_at timestamp_ntz")
-    batch_lines = lines.join(F.broadcast(batch_files.select("log_file")), "log_file", "left_semi")
-    rows = enrich_plays(clean_plays(batch_lines), catalog).withColumn(LOAD_ID, F.lit(load_id))
-    append_partitioned_parquet(rows, warehouse_path, extra=(LOAD_ID,))
-    # The commit point: one manifest file naming the batch's files and load id.
-    commit = batch_files.select(
-        "log_file", F.lit(load_id).alias(LOAD_ID), "first_delivered_at", F.current_timestamp().alias("committed_at")
-    )
-    commit.coalesce(1).write.mode("append").parquet(manifest_path(warehouse_path))
-    return len(files)
+    return first_deliveries(deliveries).join(done, "log_file", "left_anti")
 
 
 def load_arrived_files(
@@ -89,27 +61,24 @@ def load_arrived_files(
     deliveries: DataFrame,
     catalog: DataFrame,
     warehouse_path: str,
-    max_files_per_batch: int = 1000,
-    max_batches: int | None = None,
+    max_files: int | None = None,
 ) -> int:
-    """Load pending files batch after batch until none is left (or ``max_batches`` ran)."""
-    committed = batches = 0
-    while max_batches is None or batches < max_batches:
-        loaded = load_next_batch(spark, lines, deliveries, catalog, warehouse_path, max_files_per_batch)
-        if loaded == 0:
-            break
-        committed += loaded
-        batches += 1
-    return committed
-
-
-def read_loaded_warehouse(spark: SparkSession, warehouse_path: str) -> DataFrame:
-    """Committed rows of an incrementally loaded warehouse, with the enriched schema."""
-    committed = loaded_files(spark, warehouse_path).select(LOAD_ID).distinct()
-    if not path_exists(spark, warehouse_path):
-        return spark.createDataFrame([], ENRICHED_SCHEMA)
-    rows = spark.read.schema(_LOADED_SCHEMA).parquet(warehouse_path)
-    return rows.join(committed, LOAD_ID, "left_semi").select(*ENRICHED_COLUMNS)
+    """Load all pending files, or the ``max_files`` that arrived first; returns how many were committed."""
+    load_id = uuid.uuid4().hex
+    pending = pending_files(spark, deliveries, warehouse_path)
+    if max_files is not None:
+        pending = pending.orderBy("first_delivered_at", "delivery_id").limit(max_files)
+    listed = pending.select("log_file", "first_delivered_at", F.lit(load_id).alias(LOAD_ID))
+    listed.write.mode("append").parquet(beside_partitions(warehouse_path, LOADED_FILES_DIR))
+    files = _listed_files(spark, warehouse_path).where(F.col(LOAD_ID) == load_id)
+    loaded = files.count()
+    if loaded:
+        plays = clean_plays(lines.join(files.select("log_file"), "log_file", "left_semi"))
+        rows = enrich_plays(plays, catalog).withColumn(LOAD_ID, F.lit(load_id))
+        append_partitioned_parquet(rows, warehouse_path, extra=(LOAD_ID,))
+        commit = spark.createDataFrame([(load_id,)], f"{LOAD_ID} string").coalesce(1)
+        commit.write.mode("append").parquet(beside_partitions(warehouse_path, COMMITTED_LOADS_DIR))
+    return loaded
 
 
 # Reference SQL (DuckDB, over the input tables) stating what a complete load returns: the

@@ -324,16 +324,14 @@ def read_warehouse_pruned(
     return read_warehouse(spark, output_path, year=year, country=country)
 
 
-def incremental_warehouse_load(
-    spark: SparkSession, tables_dir: str, output_path: str | None = None, max_files_per_batch: int = 1000
-) -> DataFrame:
-    """Loads every delivered log file once, in order of first arrival; returns the warehouse read back."""
+def incremental_warehouse_load(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Loads every delivered log file that the warehouse lacks, each once; returns the warehouse read back."""
     output_path = output_path or new_work_dir(spark, "incremental-warehouse")
     incremental.load_arrived_files(
         spark, input_log_lines(spark, tables_dir), input_deliveries(spark, tables_dir), clean_catalog_rows(spark, tables_dir),
-        output_path, max_files_per_batch=max_files_per_batch,
+        output_path,
     )
-    return incremental.read_loaded_warehouse(spark, output_path)
+    return read_warehouse(spark, output_path)
 
 
 def rewrite_warehouse_partitions(

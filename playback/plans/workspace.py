@@ -55,6 +55,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly under ``path``; none if it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    return [f"{path}/{s.getPath().getName()}" for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
+def parent_folder(spark: SparkSession, file_uri: str) -> str:
+    """Folder of a file given by its encoded URI, as Spark's file metadata names it."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri)).getParent().toString()
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself in the same run (never a caller's path)."""
     hpath, fs = _hadoop_path(spark, path)
