@@ -1,9 +1,8 @@
 """Movies a viewer has not watched yet, ranked by how popular they are among viewers of similar taste.
 
-Candidates come from the list of all movies by distinct viewers. A viewer who knows m movies needs at most
-the first m + ``considered`` places of it to be left with ``considered`` new ones, so the work grows with the
-plays and not with viewers times movies. Candidates are then scored by how many viewers with the same
-favourite genre watched them.
+A movie's score depends on the viewer's favourite genre only: how many viewers with the same favourite watched it. So
+all movies are ranked once for each favourite genre. A viewer who knows m movies needs at most the first m + n
+places of that list to be left with n new ones, so the work grows with the plays and not with viewers times movies.
 """
 
 from __future__ import annotations
@@ -27,21 +26,33 @@ def favourite_genres(watched: DataFrame) -> DataFrame:
     return counts.groupBy("userId").agg(first.alias("favourite"))
 
 
+def first_new_movies(viewers: DataFrame, watched: DataFrame, ranked: DataFrame, wanted: int, lists: list[str]) -> DataFrame:
+    """Per viewer, the first ``wanted`` movies of ``ranked`` that are new to them, with their ``place`` from 1 on.
+
+    ``ranked`` has each movie's ``position``; the columns ``lists`` of it and of ``viewers`` tell which list is whose.
+    """
+    reach = watched.groupBy("userId").agg((F.count(F.lit(1)) + wanted).cast("int").alias("reach"))
+    positions = viewers.join(reach, "userId").select("userId", *lists, F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("position"))
+    unseen = positions.join(ranked, [*lists, "position"]).join(watched.select("userId", "movieId"), ["userId", "movieId"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("userId").orderBy("position"))
+    return unseen.withColumn("place", place).where(F.col("place") <= wanted)
+
+
+def movie_viewers(watched: DataFrame) -> DataFrame:
+    """``movieId, viewers`` of every watched movie."""
+    return watched.groupBy("movieId").agg(F.count(F.lit(1)).alias("viewers"))
+
+
 def new_popular_movies(watched: DataFrame, considered: int) -> DataFrame:
     """Per viewer, the ``considered`` movies with most viewers that are new to them: ``userId, movieId, viewers, place``.
 
     ``place`` is 1 for the most popular one. Only the list of movies, one row for each, is ordered as a whole.
     """
-    popular = watched.groupBy("movieId").agg(F.count(F.lit(1)).alias("viewers"))
-    popular = popular.withColumn("position", F.row_number().over(Window.orderBy(F.desc("viewers"), "movieId")))
-    reach = watched.groupBy("userId").agg((F.count(F.lit(1)) + considered).cast("int").alias("reach"))
-    positions = reach.select("userId", F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("position"))
-    unseen = positions.join(popular, "position").join(watched.select("userId", "movieId"), ["userId", "movieId"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("userId").orderBy("position"))
-    return unseen.withColumn("place", place).where(F.col("place") <= considered).select("userId", "movieId", "viewers", "place")
+    popular = movie_viewers(watched).withColumn("position", F.row_number().over(Window.orderBy(F.desc("viewers"), "movieId")))
+    return first_new_movies(watched.select("userId").distinct(), watched, popular, considered, []).select("userId", "movieId", "viewers", "place")
 
 
-def recommend_movies(watched: DataFrame, per_viewer: int = 10, considered: int = 30, prior: int = 20) -> DataFrame:
+def recommend_movies(watched: DataFrame, per_viewer: int = 10, prior: int = 20) -> DataFrame:
     """``userId, rank, movieId, score`` with ``per_viewer`` new movies for every viewer, fewer if no more exist.
 
     The score is the share of viewers with the same favourite genre who watched the movie, drawn towards its
@@ -54,17 +65,15 @@ def recommend_movies(watched: DataFrame, per_viewer: int = 10, considered: int =
     group_sizes = favourites.groupBy("favourite").agg(F.count(F.lit(1)).alias("group_size"))
     everyone = favourites.agg(F.count(F.lit(1))).scalar()
     score = (F.coalesce("like_minded", F.lit(0)) + prior * F.col("viewers") / everyone) / (F.col("group_size") + prior)
-    rank = F.row_number().over(Window.partitionBy("userId").orderBy(F.desc("score"), "movieId"))
-    return (
-        new_popular_movies(watched, max(considered, per_viewer))
-        .join(favourites, "userId")
-        .join(group_sizes, "favourite")
+    ranked = (
+        movie_viewers(watched)
+        .crossJoin(group_sizes)
         .join(like_minded, ["favourite", "movieId"], "left")
-        .withColumn("score", score)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= per_viewer)
-        .select("userId", "rank", "movieId", "score")
+        .select("favourite", "movieId", score.alias("score"))
+        .withColumn("position", F.row_number().over(Window.partitionBy("favourite").orderBy(F.desc("score"), "movieId")))
     )
+    found = first_new_movies(favourites, watched, ranked, per_viewer, ["favourite"])
+    return found.select("userId", F.col("place").alias("rank"), "movieId", "score")
 
 
 def recommendation_hits(lists: DataFrame, later: DataFrame) -> int:

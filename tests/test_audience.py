@@ -75,3 +75,12 @@ def test_recommendations_are_new_to_the_viewer_and_follow_taste(spark):
     assert lists[1][0] == 4 and lists[7][0] == 14
     few = recommend.recommend_movies(recommend.watched_movies(watched), per_viewer=10).where("userId = 1").count()
     assert few == 8 - 3
+
+
+def test_recommendations_reach_movies_that_few_viewers_outside_a_taste_know(spark):
+    """Forty dramas have more viewers than any western, yet a friend of westerns gets the western."""
+    dramas = [(user, movie, "Drama") for user in range(100, 120) for movie in range(1, 41)]
+    westerns = [(user, movie, "Western") for user in range(1, 6) for movie in (50, 51, 52)[: 2 if user == 1 else 3]]
+    watched = recommend.watched_movies(spark.createDataFrame(dramas + westerns, "userId long, movieId long, genres string"))
+    first = recommend.recommend_movies(watched, per_viewer=2, prior=1).where("userId = 1 AND rank = 1").first()
+    assert first.movieId == 52
