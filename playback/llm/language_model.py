@@ -2,11 +2,14 @@
 
 A token's probability is that of its class after the words before it, times its own within the class:
 
-* The most frequent tokens fall into classes of ``MEMBERS``; both choices are a softmax over weights of hashed
-  features: the word before, the word before that (a skip feature), and the two together.
+* The ``FREQUENT`` most frequent tokens are the leaves of trees, one for each class, in which every node has ``MEMBERS``
+  branches. The more frequent a token, the flatter its tree. The class and each branch are a softmax over weights of
+  hashed features: the word before, the word before that (a skip feature), and for the class also the two together.
 * All others fall into classes by their last two bytes. Within such a class a token's probability is its smoothed
   share of the class's tokens in the corpus, with one unseen token per class, so all probabilities add up to one.
 
+The number of weights grows with the square root of the corpus, about as its vocabulary does.
+
 Token counts cover the whole corpus. Training is spread out: every task takes gradient steps on its own share of the
 documents, starting from the tokens' plain frequencies, and each feature's weights are averaged over the tasks by how
 often they have seen it. Texts are scored in numpy batches: frequent tokens' counts are broadcast, a table of bounded
@@ -15,6 +18,7 @@ size, and the remaining rare ones are joined, so no token that many texts share
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,16 +33,25 @@ from playback.llm.text_arrays import LOWER, SPACE, Chunk, chunks, mixed
 SMOOTH = 0.1
 #: Most tokens whose counts are broadcast.
 FREQUENT = 500_000
-MEMBERS, HEAD_CLASSES, TAIL_CLASSES = 32, 16, 32
-HEADS, CLASSES = MEMBERS * HEAD_CLASSES, HEAD_CLASSES + TAIL_CLASSES
-FEATURE_ROWS = 1 << 14
-#: Tokens that one training task should learn from.
-TASK_TOKENS = 5_000_000
+MEMBERS, TAIL_CLASSES = 32, 32
+#: Levels of each class's tree; together the trees have room for a million tokens.
+DEPTHS = np.repeat([1, 2, 3, 4], [10, 3, 2, 1])
+HEAD_CLASSES = len(DEPTHS)
+CLASSES = HEAD_CLASSES + TAIL_CLASSES
+#: So many tokens are known by themselves where other words are by their ending.
+FLAT = 320
+LEAST_FEATURE_ROWS = 1 << 14
+#: Tokens that one training task should learn from, at least and for each row of weights that it sends.
+TASK_TOKENS, TASK_TOKENS_PER_ROW = 5_000_000, 50
 BATCH_TOKENS = 4096
 RATE = 0.3
 END = np.uint64(0x5EED)
-_START_SYMBOL = 1 << 20
-_WEIGHT_BLOCKS = 16
+_START = np.uint64(0x57A127)
+_BLOCK_ROWS = 1 << 10
+_FIRST_RANK = np.concatenate(([0], np.cumsum(MEMBERS**DEPTHS)))
+#: Number of the first node on each level of each class's tree.
+_FIRST_NODE = np.zeros((HEAD_CLASSES, DEPTHS.max()), dtype=np.int64)
+_FIRST_NODE.ravel()[1:] = np.cumsum(np.where(np.arange(DEPTHS.max()) < DEPTHS[:, None], MEMBERS ** np.arange(DEPTHS.max()), 0))[:-1]
 
 
 @dataclass
@@ -110,40 +123,72 @@ class FrequentTokens:
         return rank
 
 
+@dataclass
+class Choices:
+    """What the model chooses for some tokens: a class each, and branches on the way to the frequent ones.
+
+    ``features`` has three rows of weights per token, ``branch_features`` two per branch; ``token`` is the token that a
+    branch leads to.
+    """
+
+    rank: np.ndarray
+    kind: np.ndarray
+    features: np.ndarray
+    token: np.ndarray
+    node: np.ndarray
+    branch: np.ndarray
+    branch_features: np.ndarray
+
+
 @dataclass
 class MaxentModel:
-    """Weights of a model: rows of ``class_weights`` and ``member_weights`` belong to hashed features."""
+    """Weights of a model: rows of ``class_weights`` and ``branch_weights`` belong to hashed features."""
 
     frequent: FrequentTokens
     tokens: int
     types: int
     tail_mass: np.ndarray
     class_bias: np.ndarray
-    member_bias: np.ndarray
-    class_weights: np.ndarray
-    member_weights: np.ndarray
+    branch_bias: np.ndarray
+    leaf: np.ndarray
+    feature_rows: int
+    class_weights: np.ndarray | None = None
+    branch_weights: np.ndarray | None = None
 
-    def choices(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Rank, class, class features (3 per token) and member features (2) of every token."""
+    def choices(self, tokens: Tokens) -> Choices:
         rank = self.frequent.find(tokens.token)
-        head = (rank >= 0) & (rank < HEADS)
-        kind = np.where(head, rank // MEMBERS, HEAD_CLASSES + tokens.suffix % TAIL_CLASSES)
-        symbol = np.where(head, rank, HEADS + tokens.suffix)
-        before = [np.full(len(symbol), _START_SYMBOL) for _ in range(2)]
-        for back, column in enumerate(before, 1):
-            inside = np.flatnonzero(tokens.place >= back)
-            column[inside] = symbol[inside - back]
-        one, two = (b.astype(np.uint64) for b in before)
-        row = lambda h: (mixed(h) & np.uint64(FEATURE_ROWS - 1)).astype(np.int16)
-        pair = (one << np.uint64(21)) | two
-        of_class = kind.astype(np.uint64) << np.uint64(44)
-        first, skip = np.uint64(1 << 60), np.uint64(2 << 60)
-        return (
-            rank,
-            kind,
-            np.stack([row(one | first), row(two | skip), row(pair)]),
-            np.stack([row(one | first | of_class), row(two | skip | of_class)]),
-        )
+        kind = np.where(rank >= 0, np.searchsorted(_FIRST_RANK, rank, side="right") - 1, HEAD_CLASSES + tokens.suffix % TAIL_CLASSES)
+        ending = np.where((rank >= 0) & (rank < FLAT), tokens.token, tokens.suffix.astype(np.uint64))
+        before = lambda values, back: np.where(tokens.place >= back, np.roll(values, back), _START)
+        one, two = before(tokens.token, 1), before(tokens.token, 2)
+        one_ending, two_ending = before(ending, 1), before(ending, 2)
+        row = lambda h: (mixed(h) & np.uint64(self.feature_rows - 1)).astype(np.int32)
+        skip, spread = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
+        features = np.stack([row(one_ending), row(two_ending + skip), row(one * spread + two)])
+        head = np.flatnonzero(rank >= 0)
+        depth, place = DEPTHS[kind[head]], self.leaf[rank[head]] - _FIRST_RANK[kind[head]]
+        found = []
+        for level in range(DEPTHS.max()):
+            deep = np.flatnonzero(depth > level)
+            above, branch = np.divmod(place[deep] // MEMBERS ** (depth[deep] - level - 1), MEMBERS)
+            found.append((head[deep], _FIRST_NODE[kind[head[deep]], level] + above, branch))
+        token, node, branch = map(np.concatenate, zip(*found, strict=True))
+        at_node = (node.astype(np.uint64) + np.uint64(1)) * spread
+        return Choices(rank, kind, features, token, node, branch, np.stack([row(one[token] + at_node), row(two_ending[token] + skip + at_node)]))
+
+    def log10_chances(self, choices: Choices) -> np.ndarray:
+        """Of every token after those before it; for those that aren't frequent, without their smoothed count."""
+        value = np.where(choices.rank >= 0, 0.0, -np.log10(self.tail_mass)[np.maximum(choices.kind - HEAD_CLASSES, 0)])
+        for part in _batches(len(value)):
+            value[part] += _log10_chance(self.class_weights, choices.features[:, part], self.class_bias, choices.kind[part])
+        branches = np.zeros(len(choices.token))
+        for part in _batches(len(branches)):
+            branches[part] = _log10_chance(self.branch_weights, choices.branch_features[:, part], self.branch_bias[choices.node[part]], choices.branch[part])
+        return value + np.bincount(choices.token, weights=branches, minlength=len(value))
+
+
+def _batches(size: int) -> Iterator[slice]:
+    return (slice(at, at + BATCH_TOKENS) for at in range(0, size, BATCH_TOKENS))
 
 
 def _odds(weights: np.ndarray, features: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -165,9 +210,9 @@ def _log10_chance(weights: np.ndarray, features: np.ndarray, bias: np.ndarray, a
 class _Steps:
     """Gradient steps on one weight table, smaller for features with much change behind them."""
 
-    def __init__(self, weights: np.ndarray):
-        self.weights, self.change = weights.copy(), np.full(len(weights), 1e-6, dtype=np.float32)
-        self.seen = np.zeros(len(weights), dtype=np.int64)
+    def __init__(self, rows: int, width: int):
+        self.weights, self.change = np.zeros((rows, width), dtype=np.float32), np.full(rows, 1e-6, dtype=np.float32)
+        self.seen = np.zeros(rows, dtype=np.int64)
 
     def take(self, features: np.ndarray, bias: np.ndarray, answer: np.ndarray) -> None:
         wrong = _odds(self.weights, features, bias)
@@ -175,7 +220,8 @@ class _Steps:
         wrong /= wrong.sum(axis=1, keepdims=True)
         wrong[np.arange(len(answer)), answer] -= 1
         flat = features.ravel()
-        order = np.argsort(flat, kind="stable")
+        order = np.argsort(flat.astype(np.uint16), kind="stable")  # 16 bits at a time are sorted by radix
+        order = order[np.argsort((flat >> 16).astype(np.uint16)[order], kind="stable")]
         rows = flat[order]
         starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
         rows = rows[starts]
@@ -196,30 +242,33 @@ def _initial_model(counts: DataFrame) -> MaxentModel:
         if room < 0:
             break
         least = r.level
-    kept = counts.where(level >= least).select("token", "count").toArrow()
+    kept = counts.where(level >= least).select("token", "count", "tail_class").toArrow()
     frequent = FrequentTokens(kept["token"].to_numpy().view(np.uint64), kept["count"].to_numpy())
     mass = np.full(TAIL_CLASSES, SMOOTH)
-    for r in counts.groupBy("tail_class").agg(F.sum(F.col("count") + F.lit(SMOOTH)).alias("mass")).collect():
+    for r in counts.where(level < least).groupBy("tail_class").agg(F.sum(F.col("count") + F.lit(SMOOTH)).alias("mass")).collect():
         mass[r.tail_class] += r.mass
-    heads = min(HEADS, len(frequent.token) - 1)
-    if heads:
-        chosen = counts.where(F.col("token").isin(frequent.token[:heads].view(np.int64).tolist()))
-        for r in chosen.groupBy("tail_class").agg(F.sum(F.col("count") + F.lit(SMOOTH)).alias("mass")).collect():
-            mass[r.tail_class] -= r.mass
-    mass = np.maximum(mass, SMOOTH)
-    members = np.full(HEADS, 1e-30)  # places that no token has
-    members[:heads] = frequent.count[:heads] + SMOOTH
-    members = members.reshape(HEAD_CLASSES, MEMBERS)
-    classes = np.concatenate([members.sum(axis=1), mass])
+    leaves = np.full(_FIRST_RANK[-1], 1e-30)  # places that no token has
+    leaves[: len(frequent.token) - 1] = frequent.count[:-1] + SMOOTH
+    leaf = np.arange(len(leaves))
+    by_token = np.argsort(kept["token"].to_numpy().view(np.uint64))
+    ending = kept["tail_class"].to_numpy()[by_token[np.searchsorted(kept["token"].to_numpy().view(np.uint64)[by_token], frequent.token[:-1])]]
+    for a, b in zip(_FIRST_RANK[:-1], np.minimum(_FIRST_RANK[1:], len(ending)), strict=True):
+        if b > a:  # tokens with the same ending are neighbours, so that branches are worth learning
+            leaf[a + np.argsort(ending[a:b], kind="stable")] = np.arange(a, b)
+    leaves[leaf] = leaves.copy()
+    trees = np.split(leaves, _FIRST_RANK[1:-1])
+    nodes = np.concatenate([tree.reshape(MEMBERS**n, MEMBERS, -1).sum(axis=2) for tree, depth in zip(trees, DEPTHS, strict=True) for n in range(depth)])
+    classes = np.concatenate([[tree.sum() for tree in trees], mass])
+    tokens = sum(r.tokens for r in levels)
     return MaxentModel(
         frequent,
-        sum(r.tokens for r in levels),
+        tokens,
         sum(r.types for r in levels),
         mass,
         np.log(classes / classes.sum()).astype(np.float32),
-        np.log(members / members.sum(axis=1, keepdims=True)).astype(np.float32),
-        np.zeros((FEATURE_ROWS, CLASSES), dtype=np.float32),
-        np.zeros((FEATURE_ROWS, MEMBERS), dtype=np.float32),
+        np.log(nodes / nodes.sum(axis=1, keepdims=True)).astype(np.float32),
+        leaf[: len(frequent.token)].astype(np.int32),
+        max(LEAST_FEATURE_ROWS, 1 << (8 * math.isqrt(tokens)).bit_length()),
     )
 
 
@@ -227,39 +276,38 @@ def train(docs: DataFrame, counts: DataFrame) -> MaxentModel:
     """Learn from all rows of ``docs`` (column ``text``), whose ``token_counts`` are ``counts``."""
     model = _initial_model(counts)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    width = CLASSES + MEMBERS
+    width, blocks = CLASSES + MEMBERS, model.feature_rows // _BLOCK_ROWS
+    tasks = model.tokens // max(TASK_TOKENS, TASK_TOKENS_PER_ROW * model.feature_rows) + 1
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        kinds, members = _Steps(model.class_weights), _Steps(model.member_weights)
+        kinds, branches = _Steps(model.feature_rows, CLASSES), _Steps(model.feature_rows, MEMBERS)
         for batch in batches:
             for chunk in chunks(batch.column(0)):
-                rank, kind, kind_rows, member_rows = model.choices(read_tokens(chunk))
-                for at in range(0, len(rank), BATCH_TOKENS):
-                    part = slice(at, at + BATCH_TOKENS)
-                    kinds.take(kind_rows[:, part], model.class_bias, kind[part])
-                    head = at + np.flatnonzero(kind[part] < HEAD_CLASSES)
-                    if len(head):
-                        members.take(member_rows[:, head], model.member_bias[kind[head]], rank[head] % MEMBERS)
-        seen = np.stack([kinds.seen, members.seen], axis=1).astype(np.float32)
+                found = model.choices(read_tokens(chunk))
+                for part in _batches(len(found.kind)):
+                    kinds.take(found.features[:, part], model.class_bias, found.kind[part])
+                for part in _batches(len(found.token)):
+                    branches.take(found.branch_features[:, part], model.branch_bias[found.node[part]], found.branch[part])
+        seen = np.stack([kinds.seen, branches.seen], axis=1).astype(np.float32)
         if seen.any():
-            sums = np.concatenate([kinds.weights * seen[:, :1], members.weights * seen[:, 1:], seen], axis=1)
-            parts = np.split(sums, _WEIGHT_BLOCKS)
-            spread = int(seen.sum()) % 64
-            yield pa.RecordBatch.from_arrays([pa.array(range(_WEIGHT_BLOCKS), pa.int32()), pa.array([spread] * _WEIGHT_BLOCKS, pa.int32()), pa.array([p.astype("<f4").tobytes() for p in parts])], ["block", "spread", "sums"])
+            sums = np.concatenate([kinds.weights * seen[:, :1], branches.weights * seen[:, 1:], seen], axis=1)
+            parts = np.split(sums, blocks)
+            spread = int(seen.sum()) % math.isqrt(tasks)
+            yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), pa.array([spread] * blocks, pa.int32()), pa.array([p.astype("<f4").tobytes() for p in parts])], ["block", "spread", "sums"])
 
     def add(group: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(s.as_py(), dtype="<f4").astype(np.float64) for s in group["sums"])
         return pa.table({"block": group["block"][:1], "spread": group["spread"][:1], "sums": [total.astype("<f4").tobytes()]})
 
     schema = "block int, spread int, sums binary"
-    steps = docs.select("text").coalesce(model.tokens // TASK_TOKENS + 1).mapInArrow(learn, schema)
+    steps = docs.select("text").coalesce(tasks).mapInArrow(learn, schema)
     summed = steps.groupBy("block", "spread").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
-    blocks = sorted(summed.select("block", "sums").collect())  # the size of the model
-    if blocks:
-        sums = np.concatenate([np.frombuffer(bytes(b.sums), dtype="<f4").reshape(-1, width + 2) for b in blocks])
-        model.class_weights = sums[:, :CLASSES] / np.maximum(sums[:, width : width + 1], 1)
-        model.member_weights = sums[:, CLASSES:width] / np.maximum(sums[:, width + 1 :], 1)
+    sums = np.zeros((model.feature_rows, width + 2), dtype=np.float32)
+    for r in summed.select("block", "sums").toLocalIterator():  # the size of the model
+        sums[r.block * _BLOCK_ROWS : (r.block + 1) * _BLOCK_ROWS] = np.frombuffer(bytes(r.sums), dtype="<f4").reshape(-1, width + 2)
+    model.class_weights = sums[:, :CLASSES] / np.maximum(sums[:, width : width + 1], 1)
+    model.branch_weights = sums[:, CLASSES:width] / np.maximum(sums[:, width + 1 :], 1)
     return model
 
 
@@ -275,20 +323,13 @@ def score(docs: DataFrame, model: MaxentModel, counts: DataFrame, id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         base_total = np.log10(model.tokens + SMOOTH * (model.types + 1))
-        log_count, log_mass = np.log10(model.frequent.count + SMOOTH), np.log10(model.tail_mass)
+        log_count = np.log10(model.frequent.count + SMOOTH)
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 tokens = read_tokens(chunk)
-                rank, kind, kind_rows, member_rows = model.choices(tokens)
-                known = rank >= 0
-                base = np.where(known, log_count[rank], 0.0)
-                value = np.where(kind < HEAD_CLASSES, 0.0, base - log_mass[np.maximum(kind - HEAD_CLASSES, 0)])
-                for at in range(0, len(rank), BATCH_TOKENS):
-                    part = slice(at, at + BATCH_TOKENS)
-                    value[part] += _log10_chance(model.class_weights, kind_rows[:, part], model.class_bias, kind[part])
-                    head = at + np.flatnonzero(kind[part] < HEAD_CLASSES)
-                    if len(head):
-                        value[head] += _log10_chance(model.member_weights, member_rows[:, head], model.member_bias[kind[head]], rank[head] % MEMBERS)
+                found = model.choices(tokens)
+                known = found.rank >= 0
+                base, value = np.where(known, log_count[found.rank], 0.0), model.log10_chances(found)
                 size = np.bincount(tokens.row, minlength=chunk.rows)
                 total = lambda v: np.bincount(tokens.row, weights=v, minlength=chunk.rows)
                 rare = np.flatnonzero(~known)

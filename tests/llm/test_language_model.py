@@ -35,29 +35,38 @@ def test_scores(spark, docs, texts, monkeypatch, frequent):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
-def test_chances_add_up_to_one(spark):
+@pytest.mark.parametrize("frequent", [100, 500_000])
+def test_chances_add_up_to_one(spark, monkeypatch, frequent):
     """Over all first words of a text, known ones and one unknown per class of rare words."""
-    words = [f"w{i}{'abcdefgh'[i % 8]}" for i in range(700)]  # more than fit into the softmax classes
+    monkeypatch.setattr(lm, "FREQUENT", frequent)
+    words = [f"w{i}{'abcdefgh'[i % 8]}" for i in range(700)]  # more than fit into trees of one level
     docs = spark.createDataFrame([(i, " ".join(words[: i + 1])) for i in range(0, 700, 7)], "doc_id long, text string")
     counts = lm.token_counts(docs).checkpoint()
     model = lm.train(docs, counts)
-    starts = spark.createDataFrame([(i, w) for i, w in enumerate([*words, ""])], "doc_id long, text string")
-    table = pa.table({"text": [r.text for r in starts.orderBy("doc_id").collect()]})
-    (chunk,) = chunks(table["text"])
+    (chunk,) = chunks(pa.array([*words, ""]))
     read = lm.read_tokens(chunk)
-    first = np.flatnonzero(read.place == 0)
-    rank, kind, kind_rows, member_rows = (a[..., first] for a in model.choices(read))
-    of_class = 10 ** lm._log10_chance(model.class_weights, kind_rows, model.class_bias, kind)
-    head = kind < lm.HEAD_CLASSES
-    member = 10 ** lm._log10_chance(model.member_weights, member_rows[:, head], model.member_bias[kind[head]], rank[head] % lm.MEMBERS)
-    tail = np.where(head, 0, (model.frequent.count[rank] + lm.SMOOTH) / model.tail_mass[np.maximum(kind - lm.HEAD_CLASSES, 0)])
-    known = (of_class[head] * member).sum() + (of_class * tail).sum()
+    found = model.choices(read)
+    count = {np.int64(r.token).astype(np.uint64): r["count"] for r in counts.collect()}
+    own = np.array([1 if rank >= 0 else count.get(token, 0) + lm.SMOOTH for rank, token in zip(found.rank, read.token, strict=True)])
+    first = read.place == 0
+    known = (own * 10 ** model.log10_chances(found))[first].sum()
     every_tail = np.arange(lm.HEAD_CLASSES, lm.CLASSES)
-    rows = np.repeat(kind_rows[:, :1], len(every_tail), axis=1)  # all first words have the same features
+    rows = np.repeat(found.features[:, :1], len(every_tail), axis=1)  # all first words have the same features
     unknown = (10 ** lm._log10_chance(model.class_weights, rows, model.class_bias, every_tail) * lm.SMOOTH / model.tail_mass).sum()
     assert known + unknown == pytest.approx(1, abs=1e-3)
 
 
+def test_rare_words_are_learned_and_predict_the_next(spark):
+    """Each of 1,500 words has its own successor, though all end in the same two letters."""
+    pairs = [f"a{i}xx b{i}xx" for i in range(1500)]
+    docs = spark.createDataFrame([(i, p) for i, p in enumerate(pairs * 8)], "doc_id long, text string").coalesce(1)
+    counts = lm.token_counts(docs).checkpoint()
+    model = lm.train(docs, counts)
+    mixed_up = [f"a{i}xx b{(i + 700) % 1500}xx" for i in range(1500)]
+    total = lambda texts: lm.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model, counts).agg({"score": "sum"}).first()[0]
+    assert total(pairs) > total(mixed_up) + 1500  # ten times as likely each
+
+
 def test_empty_table(no_docs):
     counts = lm.token_counts(no_docs).checkpoint()
     assert lm.score(no_docs, lm.train(no_docs, counts), counts).count() == 0
