@@ -1,6 +1,6 @@
 """Documents that hold benchmark items, found by greedy string tiling.
 
-Texts are compared as lower-cased runs of letters and digits. A document and an item that share a seed
+Texts are compared as lower-cased runs of letters and digits; in scripts without spaces every character is a word. A document and an item that share a seed
 of ``SEED_WORDS`` words in a row are tiled: the longest common run of words is marked in both, then the longest
 among what is still unmarked, and so on while runs of at least a seed remain. The share of the item's words that
 are marked decides, so passages that were taken apart and put in another order count like whole ones.
@@ -12,6 +12,7 @@ size, so that documents are never shuffled and a passage that very many of them
 from __future__ import annotations
 
 import heapq
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playback.llm.tables import table
-from playback.llm.text_arrays import LOWER, Chunk, chunks, mixed, run_bounds, runs
+from playback.llm.text_arrays import LOWER, Chunk, chunks, marked_runs, mixed, run_bounds, runs
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.8
@@ -30,12 +31,34 @@ BLOCK_BYTES = 16 << 20
 
 _BETWEEN_WORDS = np.ones(256, dtype=bool)
 _BETWEEN_WORDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
+_PART, _BETWEEN, _ALONE = 0, 1, 2
+#: Scripts without spaces: Thai and Lao, Tibetan, Burmese, Khmer, kana, Han.
+_UNSPACED = [(0x0E00, 0x0F00), (0x0F00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x20000, 0x32000)]
+_CHARACTERS = np.zeros(0x110000, dtype=np.uint8)
+for _low, _high in _UNSPACED:
+    _CHARACTERS[_low:_high] = _ALONE
+_CHARACTERS[[c for c in range(128, 0x10000) if unicodedata.category(chr(c))[0] in "PZ"]] = _BETWEEN
 _FILTER_BITS = 20
 
 
 def word_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word and the text it is in."""
-    start, end = chunk.split(_BETWEEN_WORDS)
+    inside, bounds = ~_BETWEEN_WORDS[chunk.data], chunk.bounds
+    lead = np.flatnonzero(chunk.data >= 0xC0)
+    if len(lead):
+        first = chunk.data[lead].astype(np.int64)
+        size = 2 + (first >= 0xE0) + (first >= 0xF0)
+        code = first & (0x7F >> size)
+        for i in range(1, 4):
+            following = chunk.data[np.minimum(lead + i, len(chunk.data) - 1)] & 0x3F
+            code = np.where(size > i, code << 6 | following, code)
+        kind = _CHARACTERS[np.minimum(code, len(_CHARACTERS) - 1)]
+        stop = np.minimum(lead + size, len(chunk.data))
+        for i in range(4):
+            at = lead[(kind == _BETWEEN) & (size > i)] + i
+            inside[at[at < len(inside)]] = False
+        bounds = np.concatenate([bounds, lead[kind == _ALONE], stop[kind == _ALONE]])
+    start, end = marked_runs(inside, bounds)
     return chunk.substring_hashes(LOWER[chunk.data]).of(start, end), chunk.row_of(start)
 
 

@@ -57,3 +57,11 @@ def test_benchmark_items_are_found_in_any_order(spark):
 def test_tiles_are_longest_first_and_never_overlap():
     assert tile([(9, 0, 0), (12, 5, 5), (6, 30, 0)]) == [(12, 5, 5), (5, 0, 0)]
     assert tile([(12, 5, 5), (14, 1, 40)]) == [(14, 1, 40)]
+
+
+def test_items_in_scripts_without_spaces_are_found(spark):
+    items = ["水の沸点は何度ですか", "กรุงเทพเป็นเมืองหลวงของประเทศไทย", "un deux trois quatre cinq six"]
+    rows = [(1, f"前の文{items[0]}後の文"), (2, f"ก่อน{items[1]}หลัง"), (3, "«un—deux…trois»quatre“cinq”six"), (4, "水は何ですか")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in find_items(docs, benchmark).collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
