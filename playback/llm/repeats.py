@@ -116,20 +116,29 @@ def document_keys(text: Chunk, hashes: SubstringHashes, ids: np.ndarray) -> np.n
     return mixed(hashes.of(text.bounds[:-1], text.bounds[1:]) + ids.astype(np.uint64) * np.uint64(3)).view(np.int64)
 
 
-def answers(entries: list[bytes], blocks: np.ndarray) -> list[bytes]:
-    """One byte for each entry of each block: what the other blocks know of its stretch."""
+def answers(entries: list[bytes], ranges: np.ndarray) -> list[bytes]:
+    """One byte for each entry of each block: what the other blocks know of its stretch.
+
+    Blocks of the same range of ids all hold one and the same id, so none of them is earlier than another.
+    """
     sizes = np.array([len(e) // 12 for e in entries])
     packed = np.frombuffer(b"".join(entries), dtype=np.uint8).reshape(-1, 2, 6)
     wide = np.zeros((len(packed), 2, 8), dtype=np.uint8)
     wide[:, :, :6] = packed
     key, stretch = wide.view("<u8").reshape(-1, 2).T
-    order = np.lexsort((np.repeat(blocks, sizes), stretch, key))
+    ranges = ranges.astype(np.int32)
+    order = np.lexsort((np.repeat(ranges, sizes), stretch, key))
     key, stretch = key[order], stretch[order]
     first, anchors = np.zeros(len(key), dtype=bool), runs(key)
-    first[runs(key, stretch)] = True
+    starts = runs(key, stretch)
+    first[starts] = True
+    later = ~first
+    if len(np.unique(ranges)) < len(ranges):  # some range has several blocks
+        of_entry = np.repeat(ranges, sizes)[order]
+        later = of_entry > np.repeat(of_entry[starts], np.diff(np.append(starts, len(key))))
     several = np.repeat(np.add.reduceat(first, anchors, dtype=np.int64) > 1, np.diff(np.append(anchors, len(key))))
     code = np.zeros(len(key), dtype=np.uint8)
-    code[order] = np.where(first, np.where(several, _ELSEWHERE, 0), _EARLIER)
+    code[order] = np.where(later, _EARLIER, np.where(several, _ELSEWHERE, 0))
     return [part.tobytes() for part in np.split(code, np.cumsum(sizes)[:-1])]
 
 
@@ -274,27 +283,42 @@ def sorted_suffix_cuts(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
         )
 
 
-def _blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``block`` and ``row`` (all columns) of each document, in blocks of rising ids; the bytes of all texts."""
-    low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
-    low, high = (0, 0) if low is None else (low, high)
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    bins = 1 << 16
-    width = (high - low) // bins + 1
-    bin_of = F.floor((F.col(id_col) - F.lit(low)) / width).cast("int")
-    sizes = docs.groupBy(F.coalesce(bin_of, F.lit(bins)).alias("bin")).agg(F.sum(size).alias("bytes")).orderBy("bin").toArrow()  # at most 65,537 rows
-    before = np.concatenate(([0], np.cumsum(sizes["bytes"].to_numpy())))
-    block = before[:-1] // BLOCK_BYTES
-    starts = runs(block)
-    firsts = sizes["bin"].to_numpy()[starts].tolist()
-    if firsts and firsts[-1] != bins and sizes["bin"][-1].as_py() == bins:
-        firsts.append(bins)  # rows without an id are a block of their own
-    spark = docs.sparkSession
-    numbers = spark.createDataFrame(
-        pa.table({"bin": sizes["bin"], "block": pa.array(np.searchsorted(firsts, sizes["bin"].to_numpy(), side="right") - 1, pa.int32())})
+def _id_ranges(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Ranges of about ``block_bytes`` from sorted ids; an id with more than that is a range of several blocks."""
+    found, room = [], 0
+    for batch in batches:
+        for id_, size, rows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            split = rows > 1 and size > block_bytes
+            if split or size > room:
+                found.append([id_, min(rows, -(-size // block_bytes)) if split else 1, 0])
+                room = 0 if split else block_bytes
+            found[-1][2] += size
+            room = max(0, room - size)
+    yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["low", "blocks", "bytes"])
+
+
+def _blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, np.ndarray, int]:
+    """``block`` and ``row`` (all columns) of each document, the first block of each range of ids, the bytes of all texts.
+
+    Ranges rise with the ids that occur, however these are spread. Only rows with the same id, or without one, are dealt over
+    several blocks, by their text.
+    """
+    block_bytes = BLOCK_BYTES
+    id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1  # an empty text takes room as well
+    by_id = docs.groupBy(id_.alias("id")).agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("rows")).orderBy("id")
+    ranges = by_id.mapInArrow(lambda batches: _id_ranges(batches, block_bytes), "low long, blocks long, bytes long").toArrow().sort_by("low")  # one row per block at most
+    count = ranges["blocks"].to_numpy()
+    first = np.cumsum(count) - count
+    numbers = docs.sparkSession.createDataFrame(
+        pa.table({"range": pa.array(range(len(first)), pa.int32()), "first": pa.array(first, pa.int32()), "blocks": pa.array(count, pa.int32())})
     )
-    rows = docs.select(F.coalesce(bin_of, F.lit(bins)).alias("bin"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    return rows.join(F.broadcast(numbers), "bin").select("block", "row"), int(before[-1])
+    lows = F.split(F.lit(",".join(map(str, ranges["low"].to_pylist())) or "0"), ",").cast("array<bigint>")
+    steps = F.array(*(F.lit(1 << n) for n in reversed(range(max(1, len(first).bit_length())))))
+    range_of = F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(lows, at + step) <= id_, at + step).otherwise(at))  # binary search
+    rows = docs.select(range_of.alias("range"), F.xxhash64(text_col).alias("hash"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    block = (F.col("first") + F.pmod("hash", "blocks")).cast("int")
+    return rows.join(F.broadcast(numbers), "range").select(block.alias("block"), "row"), first, sum(ranges["bytes"].to_pylist())
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -307,7 +331,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if not SEED < length < 256:
         raise ValueError(f"length must lie between {SEED + 1} and 255")
     id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
-    blocks, total = _blocks(docs, id_col, text_col)
+    blocks, first_blocks, total = _blocks(docs, id_col, text_col)
     buckets = max(1, total // (16 * BUCKET_ENTRIES))
 
     def read(group: pa.Table) -> tuple[pa.Array, np.ndarray]:
@@ -321,7 +345,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pa.table({"bucket": pa.array([b for b, _ in found], pa.int32()), "block": pa.array([key[0].as_py()] * len(found), pa.int32()), "entries": pa.array([e for _, e in found], pa.binary())})
 
     def answer(group: pa.Table) -> pa.Table:
-        codes = answers(group["entries"].to_pylist(), group["block"].to_numpy())
+        codes = answers(group["entries"].to_pylist(), np.searchsorted(first_blocks, group["block"].to_numpy(), side="right"))
         return pa.table({"bucket": group["bucket"], "block": group["block"], "codes": pa.array(codes, pa.binary())})
 
     def settle(key: tuple, group: pa.Table, told: pa.Table) -> pa.Table:

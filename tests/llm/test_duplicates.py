@@ -87,3 +87,17 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(r.component_id or 0 for r in near_copies(rows).collect()) == [0, 1, 1, 1, 2]
     assert sorted((r.doc_id or 0, r.text) for r in without_repeats(rows).collect()) == [(0, ""), (0, "x"), (1, long), (1, long), (2, "y")]
     assert sorted(r.doc_id or 0 for r in without_near_copies(rows).collect()) == [0, 0, 1, 2]
+
+
+def test_blocks_stay_small_however_ids_are_spread(spark, monkeypatch):
+    """Dense ids beside a huge one, one id for many rows, and many rows without any."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
+    shared = "made up words that go on for more than fifty bytes in all"
+    many = [(i, f"{i} " * 60) for i in range(100)] + [(2**62, "far away")]
+    same = [(id_, f"{shared} {i} {id_}") for id_ in (500, None) for i in range(200)]
+    docs = spark.createDataFrame(many + same, "doc_id long, text string")
+    sizes = repeats._blocks(docs, "doc_id", "text")[0].groupBy("block").agg({"row.text": "count"}).collect()
+    assert max(r[1] for r in sizes) < 120
+    got = {(r.row.doc_id, r.row.text): bytes(r.kept).decode() for r in cut_repeats(docs).collect()}
+    for id_, text in same:
+        assert got[id_, text] == (text if id_ else "None")  # row i of id 500 has the rest
