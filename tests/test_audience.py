@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from conftest import normalised
 from playback.operators import audience, recommend
 from playback.schemas import PLAYS_SCHEMA
+from row_sets import normalised
 
 BASE = 1767225600  # 2026-01-01 00:00:00 UTC
 

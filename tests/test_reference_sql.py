@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import normalised
 from playback.operators import audience, binge, catalog, enrich, genres, plays, quality, watch
 from playback.plans import jobs
+from row_sets import normalised
 
 CASES = {
     "clean_plays": plays.CLEAN_PLAYS_SQL,

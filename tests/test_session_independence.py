@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import normalised
 from playback.plans import jobs
+from row_sets import normalised
 
 SETTINGS = [
     {"spark.sql.ansi.enabled": "false"},
