@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -50,14 +51,16 @@ def word_ids(tokenizer: Tokenizer) -> WorkerCache:
 
     def compute(word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if plain and max(text) < "\u0250" and (lower := text.lower()).isalpha():
+        # The lower-case form decides: that of some Latin letters lies outside the letters known here.
+        if plain and max(lower := text.lower()) < "\u0250" and lower.isalpha():
             return direct(lower)
-        if "<|" not in text:
+        # Accents that join only the small or only the large form of a letter depend on the order of the tokenizer's steps.
+        if "<|" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
             parts = _WORD_AND_MARKS.fullmatch(text)
             if parts and parts[1][-1].lower().isalpha():
                 return ids[parts[1].encode().lower()] + ids[parts[2].encode()]
-            if word != (lower := word.lower()):
-                return ids[lower]
+            if word != (small := word.lower()):
+                return ids[small]
         return full(text)
 
     ids = WorkerCache(compute, limit=500_000)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from array import array
 
@@ -11,7 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from playback.llm.caches import WorkerCache
-from playback.llm.packing import document_pieces, first_fit_decreasing, packed_sequences
+from playback.llm.packing import document_pieces, first_fit_decreasing, packed_sequences, word_ids
 from playback.llm.token_counts import count_tokens
 
 ODD = ["  ", " a", "a ", "\n\n a", "a \n b", "▁x ▁ y", "<s> </s><unk>", "a\0b", "<|endoftext|>X, <|ENDOFTEXT|>.", "É, é́ ≠ a,̸", "ΑΣ, İ! ǅ? x²;", "a\x85b\x1cc\xa0d,", "I'LL don't;"]
@@ -48,6 +49,17 @@ def test_pieces_hold_every_id_once(spark, texts, tokenizers):
         assert bytes(s.ids) == joined and s.n_tokens == len(joined) // 4
 
 
+def test_word_ids_of_every_letter_match_the_tokenizer(tokenizers):
+    encoder = Tokenizer.from_file(os.path.join(tokenizers, "word_bpe_49k.json"))
+    ids, rng = word_ids(encoder), random.Random(4)
+    letters = [chr(code) for code in range(0x21, 0x250) if not chr(code).isspace()]
+    words = [form for letter in letters for form in (letter, letter.lower(), letter.upper(), f"{letter}man", f"no{letter}")]
+    # Made-up words from any part of Unicode.
+    words += ["".join(chr(rng.choice((rng.randrange(0x21, 0x600), rng.randrange(0x1E00, 0xD7FF)))) for _ in range(rng.randint(1, 6))) for _ in range(3000)]
+    for word in (w for w in words if len(w.encode().split()) == 1 and not any(map(str.isspace, w))):
+        assert array("I", ids[word.encode()]).tolist() == encoder.encode(word, add_special_tokens=False).ids, ascii(word)
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     sizes = np.random.default_rng(3).integers(1, 101, 300)
     free: list[int] = []
