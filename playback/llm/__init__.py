@@ -13,4 +13,7 @@ query that applies it to a folder of tables:
 * ``packing`` - documents cut and packed into sequences of fixed length
 * ``contamination`` - documents that hold benchmark items, reordered ones included
 * ``quality_classifier`` - text quality from learned word and character n-gram vectors
+* ``source_terms`` - how the words of a language's sources differ
+* ``prefix_trie`` - common beginnings of conversations, and the work they save
+* ``language_id`` - the language of a text by its nearest centroid
 """
