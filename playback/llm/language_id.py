@@ -122,9 +122,14 @@ def train(docs: DataFrame, usable: Column | None = None, id_col: str = "doc_id",
     """
     named = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     named = named.where(usable) if usable is not None else named
-    # Ids first: the texts of documents that aren't drawn are not moved.
-    drawn = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col))
-    ids = named.select(id_col, lang_col).withColumn("drawn", drawn).where(F.col("drawn") <= LANGUAGE_ROWS)
+    # Ids first: the texts of documents that aren't drawn are not moved. Of a large language, only about twice the ids
+    # needed are put in order.
+    hashed = F.xxhash64(id_col)
+    sizes = named.groupBy(F.col(lang_col).alias("of_lang")).agg(F.count(F.lit(1)).alias("rows"))
+    few = named.select(id_col, lang_col).join(sizes, F.col(lang_col) == F.col("of_lang"))
+    few = few.where(F.pmod(hashed, F.lit(1 << 40)) / (1 << 40) * F.col("rows") <= 2 * LANGUAGE_ROWS).select(id_col, lang_col)
+    drawn = F.row_number().over(Window.partitionBy(lang_col).orderBy(hashed, id_col))
+    ids = few.withColumn("drawn", drawn).where(F.col("drawn") <= LANGUAGE_ROWS)
     ids = ids.orderBy("drawn", lang_col).limit(TRAIN_ROWS).select(F.col(id_col).alias("drawn_id"), F.col(lang_col).alias("drawn_lang")).distinct()
     same = (F.col(id_col) == F.col("drawn_id")) & (F.col(lang_col) == F.col("drawn_lang"))
     sample = named.join(F.broadcast(ids), same, "left_semi").select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
