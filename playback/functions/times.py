@@ -40,3 +40,9 @@ def play_end_seconds(start_seconds: Column, minutes: Column) -> Column:
 def gap_minutes(start_seconds: Column, previous_end_seconds: Column) -> Column:
     """Fractional minutes from the previous play's end to this start; negative on overlap."""
     return F.try_subtract(start_seconds, previous_end_seconds) / F.lit(60.0)
+
+
+def wall_clock(seconds: Column) -> Column:
+    """The UTC time, without a zone, of whole seconds since 1970-01-01."""
+    days = F.floor(seconds / 86400).cast("int")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=F.pmod(seconds, F.lit(86400)).cast("decimal(18,6)"))

@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playback.operators import audience, binge, catalog, clusters, enrich, genres, plays, quality, recommend, watch
+from playback.operators import (
+    arrivals,
+    audience,
+    binge,
+    catalog,
+    clusters,
+    cube,
+    enrich,
+    genres,
+    overlaps,
+    plays,
+    quality,
+    recommend,
+    watch,
+)
 from playback.operators.ranking import top_k
 from playback.plans import incremental, pipeline
 from playback.plans.warehouse import read_warehouse, rewrite_release_year, write_partitioned_parquet
@@ -297,6 +311,29 @@ def redelivered_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.redelivered_log_files(input_deliveries(spark, tables_dir))
 
 
+def play_load_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from each play to the next log file that its server delivered."""
+    return arrivals.play_load_delay(input_log_lines(spark, tables_dir), input_deliveries(spark, tables_dir))
+
+
+# Audience.
+
+
+def shared_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts on which different movies play at the same time."""
+    return overlaps.shared_accounts(clean_play_rows(spark, tables_dir))
+
+
+def audience_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes and viewers by genre, country and play year, with every subtotal."""
+    return cube.audience_cube(enriched_rows(spark, tables_dir))
+
+
+def viewer_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of viewers still active a number of days after their first play."""
+    return audience.viewer_survival(clean_play_rows(spark, tables_dir))
+
+
 # Warehouse.
 
 

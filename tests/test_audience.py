@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from playback.operators import audience, recommend
-from playback.schemas import PLAYS_SCHEMA
+from playback.operators import arrivals, audience, cube, overlaps, recommend
+from playback.plans import jobs
+from playback.schemas import DELIVERY_SCHEMA, LOG_LINE_SCHEMA, PLAYS_SCHEMA
 from row_sets import normalised
 
 BASE = 1767225600  # 2026-01-01 00:00:00 UTC
@@ -84,3 +85,49 @@ def test_recommendations_reach_movies_that_few_viewers_outside_a_taste_know(spar
     watched = recommend.watched_movies(spark.createDataFrame(dramas + westerns, "userId long, movieId long, genres string"))
     first = recommend.recommend_movies(watched, per_viewer=2, prior=1).where("userId = 1 AND rank = 1").first()
     assert first.movieId == 52
+
+
+def test_shared_seconds_count_once_however_many_movies_run(spark):
+    got = overlaps.shared_accounts(plays(
+        spark,
+        ("2026-01-01 23:50:00", 1, 5, 60), ("2026-01-01 23:50:00", 1, 5, 60),  # resent; runs past midnight
+        ("2026-01-02 00:00:00", 1, 6, 20), ("2026-01-02 00:10:00", 1, 7, 20), ("2026-01-02 00:50:00", 1, 8, 10),
+        ("2026-01-01 10:00:00", 2, 5, 30), ("2026-01-01 10:10:00", 2, 5, 30), ("2026-01-01 10:40:00", 2, 6, 5),  # one movie, then another
+        ("2026-01-01 10:00:00", 3, 5, 2**62), ("2026-01-01 10:00:00", 3, 6, 10**14), ("2026-03-01 10:00:00", 3, 7, 1),  # very long; beyond 64 bits
+    )).collect()
+    assert normalised(got) == normalised([
+        (1, 1800, 3, datetime(2026, 1, 2, 0, 0)),
+        (3, 60, 2, datetime(2026, 3, 1, 10, 0)),
+    ])
+
+
+def test_next_delivery_is_carried_over_empty_hours(spark):
+    # Made-up lines and arrivals: a tie, a delivery at the very start, none afterwards, a file that never arrived.
+    line = lambda n, file, time: (n, file, f"[INFO] {time}|User:1|Play:Movie_1|Dur:5")
+    lines = spark.createDataFrame([
+        line(1, "a", "2026-01-01 10:00:00"), line(2, "a", "2026-01-05 09:00:00"), line(3, "a", "2026-01-05 09:00:01"),
+        line(4, "b", "2026-01-01 10:30:00"), line(5, "never", "2026-01-01 10:30:00"), line(6, "a", "2026-02-30 10:00:00"),
+    ], LOG_LINE_SCHEMA)
+    deliveries = spark.createDataFrame([
+        (9, "a", "h1", datetime(2026, 1, 5, 9)), (8, "c", "h1", datetime(2026, 1, 5, 9)), (7, "c", "h1", datetime(2026, 1, 1, 9)),
+        (6, "b", "h2", datetime(2026, 1, 1, 10, 45)),
+    ], DELIVERY_SCHEMA)
+    got = {r.line_id: (r.host, r.next_delivery_id, r.delay_hours) for r in arrivals.play_load_delay(lines, deliveries).collect()}
+    assert got == {1: ("h1", 8, 95.0), 2: ("h1", 8, 0.0), 3: ("h1", None, None), 4: ("h2", 6, 0.25)}
+
+
+def test_survival_counts_viewers_who_may_still_return(spark):
+    """Three viewers of spans 0, 10 and 10 days are lost, one of 5 days may still return."""
+    got = audience.viewer_survival(plays(
+        spark,
+        ("2026-01-01 10:00:00", 1, 5, 1), ("2026-01-01 10:00:00", 2, 5, 1), ("2026-01-11 09:00:00", 2, 5, 1),
+        ("2026-01-02 10:00:00", 3, 5, 1), ("2026-01-12 23:00:00", 3, 5, 1), ("2026-03-01 10:00:00", 4, 5, 1), ("2026-03-06 10:00:00", 4, 5, 1),
+    )).collect()
+    assert normalised(got) == normalised([(0, 4, 1, 0.75), (10, 2, 2, 0.0)])
+
+
+def test_cube_minutes_are_exact_and_viewers_close(spark, duck, small_tables):
+    got = normalised(jobs.audience_cube(spark, small_tables).collect())
+    want = normalised(duck.sql(cube.AUDIENCE_CUBE_SQL).fetchall())
+    assert [row[:-1] for row in got] == [row[:-1] for row in want]
+    assert all(abs(a[-1] - b[-1]) <= 0.05 * b[-1] for a, b in zip(got, want, strict=True))

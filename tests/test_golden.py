@@ -9,6 +9,7 @@ from playback.operators.catalog import clean_catalog, rejected_catalog_records
 from playback.operators.enrich import enrich_plays
 from playback.operators.genres import top_genres
 from playback.operators.plays import clean_plays, rejected_log_lines
+from playback.plans import jobs
 from playback.schemas import CATALOG_LINE_SCHEMA, LOG_LINE_SCHEMA
 
 # Made-up log lines for the test: plays, gaps of exactly 0 and 20 minutes, an overlap,
@@ -156,3 +157,11 @@ def test_same_second_plays_and_copies(spark):
                                "title string, genres string, year string, country string")
     gaps = sorted(((r.movieId, r.gap_minutes) for r in play_gaps(df).collect()), key=lambda g: (g[0], g[1] or 0.0))
     assert gaps == [(1, -30.0), (1, -30.0), (1, None), (2, 10.0), (3, -5.0)]
+
+
+def test_stage_row_counts(spark, lines, catalog_lines, scratch_dir):
+    """Movie 8 has two records, so its play is enriched twice; movies 5 and 99 have none."""
+    lines.write.parquet(f"{scratch_dir}/server_logs.parquet")
+    catalog_lines.write.parquet(f"{scratch_dir}/movie_catalog.parquet")
+    counts = {r.stage: r.row_count for r in jobs.stage_row_counts(spark, scratch_dir).collect()}
+    assert counts == {"plays": 15, "catalog": 9, "enriched": 14, "genres": 5, "binge_users": 2}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playback.operators import audience, binge, catalog, enrich, genres, plays, quality, watch
+from playback.operators import arrivals, audience, binge, catalog, enrich, genres, overlaps, plays, quality, watch
 from playback.plans import jobs
 from row_sets import normalised
 
@@ -33,6 +33,9 @@ CASES = {
     "daily_watch_minutes": watch.DAILY_WATCH_MINUTES_SQL,
     "viewing_sessions": audience.VIEWING_SESSIONS_SQL,
     "peak_concurrent_streams": audience.PEAK_CONCURRENT_STREAMS_SQL,
+    "play_load_delay": arrivals.PLAY_LOAD_DELAY_SQL,
+    "shared_accounts": overlaps.SHARED_ACCOUNTS_SQL,
+    "viewer_survival": audience.VIEWER_SURVIVAL_SQL,
     "viewer_retention": audience.VIEWER_RETENTION_SQL,
     "duplicate_catalog_ids": catalog.DUPLICATE_CATALOG_IDS_SQL,
     "unmatched_plays": enrich.UNMATCHED_PLAYS_SQL,
