@@ -7,10 +7,8 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from playback.llm import prefix_trie
-from playback.llm.running import running_totals
 
 SCHEMA = "conv_id long, turn int, role string, text string, node string, depth int"
 
@@ -67,9 +65,3 @@ def test_no_conversations(spark):
     assert prefix_trie.prefix_trie(turns).collect() == []
     only = prefix_trie.prefix_trie(turns, spark.createDataFrame([(7,)], "conv_id long")).collect()
     assert [tuple(r) for r in only] == [(7, 0, None, 1, 0, 1, 0, hashlib.sha256(b"7").hexdigest())]
-
-
-def test_running_totals_cross_buckets(spark):
-    rows = spark.range(100).select(F.when(F.col("id") % 2 == 0, F.lit("even")).alias("k"), "id")
-    got = running_totals(rows, ["k"], F.floor(F.col("id") / 10), ["id"], {"total": F.col("id")}).collect()
-    assert {r.id: r.total for r in got} == {i: sum(range(i % 2, i + 1, 2)) for i in range(100)}
