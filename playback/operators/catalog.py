@@ -73,11 +73,20 @@ def clean_catalog_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def newest_catalog(lines: DataFrame) -> DataFrame:
-    """Clean catalog rows with an id, only the one with the greatest ``record_id`` for each."""
+def _one_record_per_id(lines: DataFrame, pick) -> DataFrame:
     rows = clean_catalog_fields(catalog_records(lines), keep=("record_id",)).where(F.col("id").isNotNull())
     fields = [c for c in rows.columns if c not in ("id", "record_id")]
-    return rows.groupBy("id").agg(F.max_by(F.struct(*fields), "record_id").alias("newest")).select("id", "newest.*")
+    return rows.groupBy("id").agg(pick(F.struct(*fields), "record_id").alias("picked")).select("id", "picked.*")
+
+
+def newest_catalog(lines: DataFrame) -> DataFrame:
+    """Clean catalog rows with an id, only the one with the greatest ``record_id`` for each."""
+    return _one_record_per_id(lines, F.max_by)
+
+
+def oldest_catalog(lines: DataFrame) -> DataFrame:
+    """Clean catalog rows with an id, only the one with the smallest ``record_id`` for each."""
+    return _one_record_per_id(lines, F.min_by)
 
 
 def clean_catalog(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -72,6 +72,11 @@ WAREHOUSE_ROWS_SQL = f"""WITH enriched AS ({ENRICH_PLAYS_SQL})
 SELECT userId, movieId, durationWatched, timestamp, title, genres, NULLIF(year, '') AS year, NULLIF(country, '') AS country
 FROM enriched"""
 
+# Every play, repeats kept, with the newest catalog record of its movie, as the warehouse returns it.
+NEWEST_ROWS_SQL = f"""SELECT p.userId, p.movieId, p.durationWatched, p.timestamp, c.title, c.genres,
+  NULLIF(c.year, '') AS year, NULLIF(c.country, '') AS country
+FROM ({CLEAN_PLAYS_SQL}) p JOIN ({NEWEST_CATALOG_SQL}) c ON p.movieId = c.id"""
+
 # Each distinct play once, with the newest catalog record of its movie, as the warehouse returns it.
 DEDUPLICATED_ROWS_SQL = f"""SELECT p.userId, p.movieId, p.durationWatched, p.timestamp, c.title, c.genres,
   NULLIF(c.year, '') AS year, NULLIF(c.country, '') AS country

@@ -18,12 +18,15 @@ from playback.operators import (
     catalog,
     clusters,
     cube,
+    duplicates,
     enrich,
     genres,
+    movie_graph,
     overlaps,
     plays,
     quality,
     recommend,
+    sequences,
     watch,
 )
 from playback.operators.ranking import top_k
@@ -334,6 +337,16 @@ def viewer_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.viewer_survival(clean_play_rows(spark, tables_dir))
 
 
+def frequent_watch_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genres that are commonly watched in a certain order within one session."""
+    return sequences.frequent_watch_sequences(clean_play_rows(spark, tables_dir), clean_catalog_rows(spark, tables_dir))
+
+
+def catalog_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies listed under several ids with slightly different titles."""
+    return duplicates.catalog_duplicates(clean_catalog_rows(spark, tables_dir))
+
+
 # Warehouse.
 
 
@@ -397,6 +410,16 @@ def co_watch_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame
     return binge.co_watch_movie_components(enriched_rows(spark, tables_dir))
 
 
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every movie, the ten movies whose viewers are most like its own."""
+    return movie_graph.similar_movies(enriched_rows(spark, tables_dir))
+
+
+def movie_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly binge viewing leads to each movie."""
+    return movie_graph.movie_rank(binge.binge_movie_pairs(enriched_rows(spark, tables_dir)))
+
+
 def viewer_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers grouped by the share of minutes they give each genre."""
     return clusters.viewer_taste_clusters(enriched_rows(spark, tables_dir))
