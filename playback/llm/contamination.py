@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playback.llm.keys import KEY, id_and_text
 from playback.llm.tables import table
 from playback.llm.text_arrays import LOWER, Chunk, chunks, marked_runs, mixed, run_bounds, runs
 
@@ -180,7 +181,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
 
 def without_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``docs`` without those that hold a benchmark item; rows without an id stay."""
-    return docs.join(find_items(docs, benchmark, min_coverage).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn(KEY, id_and_text("doc_id", "text"))
+    found = find_items(keyed, benchmark, min_coverage, KEY).select(F.col("doc_id").alias(KEY)).distinct()
+    return keyed.join(found, KEY, "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Licences of files: from their own notices, else from the nearest directory above.
 
-Lines of a file are compared with known licence notices by the cosine of their TF-IDF vectors. A file named like
+Lines of a file, and passages of several short lines as in wrapped headers and licence files, are compared with
+known licence notices by the cosine of their TF-IDF vectors. A file named like
 a licence file speaks for its directory; files without a notice of their own inherit from the nearest directory
 above them that has one. All steps are Spark expressions and joins.
 
@@ -17,8 +18,33 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: SPDX id and notice, as commonly written in file headers and licence files.
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+)
+_IDS = "Apache-2.0 MIT BSD-2-Clause BSD-3-Clause ISC MPL-2.0 GPL-2.0 GPL-3.0 LGPL-3.0 AGPL-3.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0 CC0-1.0 Unlicense".split()
+#: SPDX id and notice: tags, titles of licence files, and what file headers and licence files commonly say.
 NOTICES = [
+    *[(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _IDS],
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("GPL-2.0", _GNU_HEADER.format("General Public License", 2)),
+    ("GPL-3.0", _GNU_HEADER.format("General Public License", 3)),
+    ("LGPL-3.0", _GNU_HEADER.format("Lesser General Public License", 3)),
+    ("AGPL-3.0", _GNU_HEADER.format("Affero General Public License", 3)),
+    ("BSD-3-Clause", _BSD),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
@@ -38,6 +64,9 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 MIN_COSINE = 0.8
+#: Most lines of a wrapped notice, and most characters of each.
+PASSAGE_LINES = 6
+WRAPPED_CHARS = 120
 #: Words that ordinary English text is full of: they select lines only where nothing else would do.
 FUNCTION_WORDS = frozenset("a an and any as at be by for from has if in is it may not of on or that the this to under use was were with you".split())
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
@@ -82,6 +111,21 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"({TERM})"), F.lit(1))
 
 
+def _passages(text: Column, pattern: str) -> Column:
+    """Lines that have one of the terms needed, and runs of up to ``PASSAGE_LINES`` short lines that begin at such a line or just before."""
+
+    def around(lines: Column) -> Column:
+        short = lambda i: F.coalesce(F.length(F.get(lines, i)) <= WRAPPED_CHARS, F.lit(False))
+        at = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(pattern))
+        runs = lambda i: F.flatten(F.transform(F.array(i, i - 1), lambda first: F.transform(
+            F.sequence(F.lit(2), F.lit(PASSAGE_LINES)), lambda n: F.when((first >= 0) & short(i), F.slice(lines, F.greatest(first, F.lit(0)) + 1, n))
+        )))
+        wrapped = F.filter(F.flatten(F.transform(at, runs)), lambda run: run.isNotNull() & F.forall(run, lambda line: F.length(line) <= WRAPPED_CHARS))
+        return F.concat(F.transform(at, lambda i: F.get(lines, i)), F.transform(wrapped, lambda run: F.array_join(run, " ")))
+
+    return F.when(text.rlike(pattern), F.element_at(F.transform(F.array(F.split(text, "\n")), around), 1))
+
+
 def own_notices(files: DataFrame, id_col: str, notices: list[tuple[str, str]], min_cosine: float) -> DataFrame:
     """``id, license, cosine``: the best notice among each file's ``lines``."""
     spark = files.sparkSession
@@ -110,7 +154,7 @@ def file_licenses(files: DataFrame, id_col: str = "path", path_col: str = "path"
     """
     needed = "|".join(re.escape(t) for t in required_terms(notices, min_cosine))
     pattern = rf"(?i)(?<![a-z0-9])(?:{needed})(?![a-z0-9])"
-    lines = F.when(F.col(text_col).rlike(pattern), F.filter(F.split(text_col, "\n"), lambda line: line.rlike(pattern)))
+    lines = _passages(F.col(text_col), pattern)
     parts = F.split(F.trim(F.col(path_col), F.lit("/")), "/")
     read = files.select(
         F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/").alias("directory"), F.element_at(parts, -1).alias("name"), lines.alias("lines")

@@ -140,11 +140,11 @@ def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.n
 def assign_sequences(pieces: DataFrame, documents: int, sequence_tokens: int = SEQUENCE_TOKENS, seed: int = 7) -> DataFrame:
     """``pieces`` with ``sequence_id, offset``: where each piece (of ``length`` tokens, at most a sequence) lies.
 
-    The pieces of ``documents`` documents are dealt by hash into groups of about ``GROUP_DOCUMENTS``. All
+    The pieces of ``documents`` documents are dealt by hash into groups of about ``GROUP_DOCUMENTS``, equal pieces too. All
     columns of ``pieces`` are kept. Sequence ids are unique, but not without gaps.
     """
     groups = documents // GROUP_DOCUMENTS + 1
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "doc_tokens", "start"), F.lit(groups)))
+    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "doc_tokens", "start", F.monotonically_increasing_id()), F.lit(groups)))
 
     def run(group: pa.Table) -> pa.Table:
         number = group["sequence_id"][0].as_py()

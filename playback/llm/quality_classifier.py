@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playback.llm.keys import KEY, id_and_text
 from playback.llm.labelled import labelled_sample
 from playback.llm.tables import table
 from playback.llm.text_arrays import LOWER, SPACE, Chunk, chunks
@@ -159,6 +160,7 @@ def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without those whose text scores under ``threshold``; rows without an id stay."""
-    scored = score(docs, train(docs, labels, usable=~held_out()))
-    poor = scored.where(F.col("score") < threshold).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn(KEY, id_and_text("doc_id", "text"))
+    scored = score(keyed, train(docs, labels, usable=~held_out()), KEY)
+    poor = scored.where(F.col("score") < threshold).select(F.col("doc_id").alias(KEY)).distinct()
+    return keyed.join(poor, KEY, "left_anti").select(docs.columns)

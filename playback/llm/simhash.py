@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playback.llm.groups import whole_groups
+from playback.llm.keys import KEY, id_and_text
 from playback.llm.tables import table
 from playback.llm.text_arrays import runs
 from playback.operators.graph import connected_components
@@ -221,14 +222,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id.
 
-    Of repeated ids one row stays; rows without an id all stay. The columns are those of ``docs``.
+    Of rows with equal id and text one stays; different texts of one id are judged by themselves, and rows without an id all
+    stay. The columns are those of ``docs``.
     """
-    groups = near_copies(docs, id_col, text_col, shingle_words, radius).checkpoint()
+    keyed = docs.withColumn(KEY, id_and_text(id_col, text_col))
+    groups = near_copies(keyed, KEY, text_col, shingle_words, radius).checkpoint()
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     if not repeated.isEmpty():
-        docs = docs.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+        keyed = keyed.where(F.col(KEY).isNotNull()).dropDuplicates([KEY]).unionByName(keyed.where(F.col(KEY).isNull()))
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(KEY)).distinct()
+    return keyed.join(gone, KEY, "left_anti").select(docs.columns)
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import re
+import textwrap
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from playback.llm.chat import format_conversations, read_loss_text, read_turns
 from playback.llm.contamination import find_items, tile, without_items
-from playback.llm.licenses import NOTICES, file_licenses
+from playback.llm.licenses import NOTICES, TERM, file_licenses, idf
 
 
 def test_conversations_read_back(spark):
@@ -41,6 +46,32 @@ def test_licences_are_found_and_inherited(spark):
     assert file_licenses(df.limit(0)).count() == 0
 
 
+def plain_cosine(text: str, notice: str, notices=NOTICES) -> float:
+    """TF-IDF cosine of two texts with dictionaries."""
+    weights, unknown = idf(notices)
+    one, other = ({t: n * weights.get(t, unknown) for t, n in Counter(re.findall(TERM, x.lower())).items()} for x in (text, notice))
+    length = lambda v: math.sqrt(sum(w * w for w in v.values()))
+    return sum(w * other.get(t, 0) for t, w in one.items()) / (length(one) * length(other) or 1)
+
+
+def test_headers_and_licence_files(spark):
+    """Tags, titles and wrapped headers in comment signs; each licence and cosine is the best of all passages and notices."""
+    wrap = lambda text, sign="": "\n".join(sign + line for line in textwrap.wrap(text, 72))
+    gnu = next(text for name, text in NOTICES if name == "GPL-3.0" and text.startswith("This program"))
+    bsd = next(text for name, text in NOTICES if name == "BSD-3-Clause" and text.startswith("Redistribution"))
+    texts = {
+        "MIT": "# SPDX-License-Identifier: MIT\nimport os", "GPL-3.0": f"/* made-up tool\n{wrap(gnu, ' * ')}\n */\nint main;", "BSD-3-Clause": f"Copyright\n\n{wrap(bsd)}\n\nTHE END",
+        "AGPL-3.0": "   GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\nCopyright", "ISC": "ISC License\n\nCopyright", None: "A license to the version of this program is free.",
+    }
+    files = spark.createDataFrame([(str(name), text) for name, text in texts.items()], "path string, text string")
+    for row in file_licenses(files).collect():
+        lines = texts[None if row.path == "None" else row.path].split("\n")
+        passages = [" ".join(lines[i:j]) for i in range(len(lines)) for j in range(i + 1, min(i + 6, len(lines)) + 1)]
+        best = max(plain_cosine(p, notice) for p in passages for _, notice in NOTICES)
+        assert str(row.license) == row.path, row
+        assert best < 0.8 if row.license is None else abs(row.cosine - best) < 1e-9
+
+
 def test_benchmark_items_are_found_in_any_order(spark):
     parts = ["one two three four five six", "seven eight nine ten eleven twelve", "red green blue white black grey"]
     rows = [
@@ -50,7 +81,9 @@ def test_benchmark_items_are_found_in_any_order(spark):
     items = spark.createDataFrame([(1, " ".join(parts)), (2, None), (3, "two words"), (4, "")], "item_id long, text string")
     got = sorted((r.doc_id or 0, r.item_id, r.n_tiles) for r in find_items(docs, items).collect())
     assert got == [(0, 1, 1), (1, 1, 1), (2, 1, 3), (5, 1, 1)]
-    assert sorted(r.doc_id or 0 for r in without_items(docs, items).collect()) == [0, 3, 4, 6]
+    assert sorted(r.doc_id or 0 for r in without_items(docs, items).collect()) == [0, 3, 4, 5, 6]
+    again = spark.createDataFrame([(5, " ".join(parts)), (5, "another text under this id")], "doc_id long, text string")
+    assert [r.text for r in without_items(again, items).collect()] == ["another text under this id"]
     assert find_items(docs, items.limit(0)).count() == find_items(docs.limit(0), items).count() == 0
 
 
