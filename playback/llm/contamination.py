@@ -63,34 +63,58 @@ def word_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return chunk.substring_hashes(LOWER[chunk.data]).of(start, end), chunk.row_of(start)
 
 
-def seed_hashes(words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of ``SEED_WORDS`` words inside one text, and their first word."""
-    n = len(words) - SEED_WORDS + 1
+def seed_hashes(words: np.ndarray, row: np.ndarray, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of ``size`` words inside one text, and their first word."""
+    n = len(words) - size + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     window = np.zeros(n, dtype=np.uint64)
-    for i in range(SEED_WORDS):
+    for i in range(size):
         window = window * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
-    whole = np.flatnonzero(row[:n] == row[SEED_WORDS - 1 :])
+    whole = np.flatnonzero(row[:n] == row[size - 1 :])
     return mixed(window[whole]), whole
 
 
 class Seeds:
-    """The seeds of some benchmark items, sorted, with their item and place in it."""
+    """The seeds of some benchmark items, sorted, with their item and place in it; items shorter than a seed as a whole."""
 
     def __init__(self, texts: pa.Array):
         found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
         self.sizes = np.zeros(len(texts), dtype=np.int64)
+        short: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for chunk in chunks(texts):
             words, row = word_hashes(chunk)
             self.sizes[chunk.first : chunk.first + chunk.rows] = np.bincount(row, minlength=chunk.rows)
             seeds, first = seed_hashes(words, row)
             found.append((seeds, row[first] + chunk.first, first - np.searchsorted(row, row[first])))
+            for size in range(1, SEED_WORDS):
+                hashes, first = seed_hashes(words, row, size)
+                whole = self.sizes[row[first] + chunk.first] == size
+                if whole.any():
+                    short.setdefault(size, []).append((hashes[whole], row[first][whole] + chunk.first))
         seeds, item, place = map(np.concatenate, zip(*found, strict=True))
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.item, self.place = seeds[order], item[order], place[order]
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.filter[self.seeds & np.uint64((1 << _FILTER_BITS) - 1)] = True
+        #: By number of words: sorted hashes of whole items, and the items.
+        self.short = {}
+        for size, parts in short.items():
+            hashes, item = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            self.short[size] = hashes[order], item[order]
+
+    def short_items(self, words: np.ndarray, row: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a text and an item of ``least_words`` or more, but fewer than a seed, that stands in it."""
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for size, (hashes, item) in self.short.items():
+            if size >= least_words:
+                windows, first = seed_hashes(words, row, size)
+                low, high = (np.searchsorted(hashes, windows, side=s) for s in ("left", "right"))
+                for step in range(int((high - low).max(initial=0))):
+                    here = np.flatnonzero(low + step < high)
+                    found.append(np.unique(np.stack((row[first[here]], item[low[here] + step]), axis=1), axis=0))
+        return tuple(np.unique(np.concatenate(found), axis=0).T)
 
     def shared(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a given seed and an equal one here, as positions in both."""
@@ -133,17 +157,18 @@ def _common_runs(text_at: np.ndarray, item_at: np.ndarray) -> list[tuple[int, in
     return list(zip(sizes.tolist(), a[starts].tolist(), b[starts].tolist(), strict=True))
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, item_id, coverage, n_tiles``: documents with at least ``min_coverage`` of a benchmark item's words.
+def find_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, id_col: str = "doc_id", text_col: str = "text", least_words: int = 1) -> DataFrame:
+    """``doc_id, item_id, coverage, n_tiles, item_words``: documents with at least ``min_coverage`` of a benchmark item's words.
 
-    One row per document row and item. Null texts hold nothing; items under ``SEED_WORDS`` words are never
-    found, since chance alone would repeat them. Other columns are not read.
+    One row per document row and item. Items under ``SEED_WORDS`` words are found where they stand as a whole; ordinary
+    texts repeat them by chance, so judge them by ``item_words`` or leave out those under ``least_words``. Null texts hold nothing, and
+    items without a word are in no text. Other columns are not read.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text")).where("text IS NOT NULL")
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, item_id long, coverage double, n_tiles int"
+    schema = f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, item_id long, coverage double, n_tiles int, item_words long"
 
     def search(block: pa.Table) -> DataFrame:
         shared = spark.sparkContext.broadcast((block["item_id"].combine_chunks(), Seeds(block["text"])))
@@ -162,15 +187,21 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
                     starts = runs(row[at], items.item[hit])
                     for a, b in run_bounds(starts, len(at)):
                         found = tile(_common_runs(at[a:b], items.place[hit[a:b]]))
-                        share = sum(t[0] for t in found) / items.sizes[items.item[hit[a]]]
-                        if share >= min_coverage:
+                        size = items.sizes[items.item[hit[a]]]
+                        share = sum(t[0] for t in found) / size
+                        if share >= min_coverage and size >= least_words:
                             doc.append(chunk.first + int(row[at[a]]))
                             item.append(int(items.item[hit[a]]))
                             coverage.append(float(share))
                             tiles.append(len(found))
+                    short_row, short_item = items.short_items(words, row, least_words)
+                    doc += (short_row + chunk.first).tolist()
+                    item += short_item.tolist()
+                    coverage += [1.0] * len(short_row)
+                    tiles += [1] * len(short_row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc, pa.int64())), item_ids.take(pa.array(item, pa.int64())), pa.array(coverage, pa.float64()), pa.array(tiles, pa.int32())],
-                    ["doc_id", "item_id", "coverage", "n_tiles"],
+                    [batch.column(0).take(pa.array(doc, pa.int64())), item_ids.take(pa.array(item, pa.int64())), pa.array(coverage, pa.float64()), pa.array(tiles, pa.int32()), pa.array(items.sizes[np.array(item, dtype=np.int64)])],
+                    ["doc_id", "item_id", "coverage", "n_tiles", "item_words"],
                 )
 
         return picked.mapInArrow(run, schema)
@@ -179,10 +210,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     return reduce(DataFrame.unionByName, (search(items.where(block_of == b).toArrow()) for b in range(blocks)))
 
 
-def without_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without an id stay."""
+def without_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, least_words: int = SEED_WORDS) -> DataFrame:
+    """``docs`` without those that hold a benchmark item of ``least_words`` or more; rows without an id stay.
+
+    Shorter items don't count unless asked for, as clean documents hold them by chance.
+    """
     keyed = docs.withColumn(KEY, id_and_text("doc_id", "text"))
-    found = find_items(keyed, benchmark, min_coverage, KEY).select(F.col("doc_id").alias(KEY)).distinct()
+    found = find_items(keyed, benchmark, min_coverage, KEY, least_words=least_words).select(F.col("doc_id").alias(KEY)).distinct()
     return keyed.join(found, KEY, "left_anti").select(docs.columns)
 
 

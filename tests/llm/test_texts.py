@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -79,14 +80,29 @@ def test_benchmark_items_are_found_in_any_order(spark):
     ]
     docs = spark.createDataFrame([(*r, "extra") for r in rows], "doc_id long, text string, item_id string")
     items = spark.createDataFrame([(1, " ".join(parts)), (2, None), (3, "two words"), (4, "")], "item_id long, text string")
-    got = sorted((r.doc_id or 0, r.item_id, r.n_tiles) for r in find_items(docs, items).collect())
-    assert got == [(0, 1, 1), (1, 1, 1), (2, 1, 3), (5, 1, 1)]
+    got = sorted((r.doc_id or 0, r.item_id, r.n_tiles, r.item_words) for r in find_items(docs, items).collect())
+    assert got == [(0, 1, 1, 18), (1, 1, 1, 18), (2, 1, 3, 18), (5, 1, 1, 18), (6, 3, 1, 2)]
     assert sorted(r.doc_id or 0 for r in without_items(docs, items).collect()) == [0, 3, 4, 5, 6]
     again = spark.createDataFrame([(5, " ".join(parts)), (5, "another text under this id")], "doc_id long, text string")
     assert [r.text for r in without_items(again, items).collect()] == ["another text under this id"]
     assert find_items(docs, items.limit(0)).count() == find_items(docs.limit(0), items).count() == 0
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    rng = random.Random(8)
+    word = lambda: rng.choice(["red", "Ü", "7"])
+    texts = {i: " ".join(word() for _ in range(rng.randint(0, 12))) for i in range(60)}
+    items = {i: ", ".join(word() for _ in range(1 + i % 4)) for i in range(40)}
+    plain = lambda text: f" {text.lower().replace(',', '')} "
+    want = {(d, i, len(item.split())) for d, text in texts.items() for i, item in items.items() if plain(item) in plain(text)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    rows = find_items(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.item_words) for r in rows} == want and len(rows) == len(want) > 100
+    assert {r.item_words for r in find_items(docs, benchmark, least_words=3).collect()} == {3, 4}
+    assert without_items(docs, benchmark).count() == 60
+
+
 def test_tiles_are_longest_first_and_never_overlap():
     assert tile([(9, 0, 0), (12, 5, 5), (6, 30, 0)]) == [(12, 5, 5), (5, 0, 0)]
     assert tile([(12, 5, 5), (14, 1, 40)]) == [(14, 1, 40)]
