@@ -2,9 +2,9 @@
 
 Intermediate tables (staged rows, checkpoints, default outputs of jobs run
 without an explicit destination) live under the session's checkpoint folder,
-which on a cluster names shared storage every executor can reach. When the
-session has none, the folder falls back to a ``_playback_work`` directory inside
-the session's warehouse folder, which is shared storage as well.
+which on a cluster names shared storage every executor can reach. A session in
+local mode may leave it unset; the tables then go to a ``_playback_work`` directory
+inside its warehouse folder.
 """
 
 from __future__ import annotations
@@ -17,11 +17,16 @@ _FALLBACK_NAME = "_playback_work"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a folder under the warehouse when unset."""
+    """The session's checkpoint folder; in local mode set to a folder under the warehouse when unset.
+
+    On a cluster, a session without one is an error: its executors may share no other folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     folder = f"{warehouse}/{_FALLBACK_NAME}"
     sc.setCheckpointDir(folder)
