@@ -1,8 +1,9 @@
 """Movies a viewer has not watched yet, ranked by how popular they are among viewers of similar taste.
 
 A movie's score depends on the viewer's favourite genre only: how many viewers with the same favourite watched it. So
-all movies are ranked once for each favourite genre. A viewer who knows m movies needs at most the first m + n
-places of that list to be left with n new ones, so the work grows with the plays and not with viewers times movies.
+the movies that they watched are ranked once for each favourite genre. All others follow the general popularity, of which one list
+serves everybody. A viewer who knows m movies needs at most the first m + n places of a list to be left with n new
+ones, so the work grows with the plays, and not with viewers or genres times movies.
 """
 
 from __future__ import annotations
@@ -59,21 +60,27 @@ def recommend_movies(watched: DataFrame, per_viewer: int = 10, prior: int = 20)
     share among all viewers as if ``prior`` more viewers had that taste. Ties go to the smaller movie id.
     """
     favourites = favourite_genres(watched)
-    like_minded = (
-        watched.join(favourites, "userId").groupBy("favourite", "movieId").agg(F.count(F.lit(1)).alias("like_minded"))
-    )
     group_sizes = favourites.groupBy("favourite").agg(F.count(F.lit(1)).alias("group_size"))
     everyone = favourites.agg(F.count(F.lit(1))).scalar()
-    score = (F.coalesce("like_minded", F.lit(0)) + prior * F.col("viewers") / everyone) / (F.col("group_size") + prior)
+
+    def score(like_minded: F.Column) -> F.Column:
+        return ((like_minded + prior * F.col("viewers") / everyone) / (F.col("group_size") + prior)).alias("score")
+
+    like_minded = watched.join(favourites, "userId").groupBy("favourite", "movieId").agg(F.count(F.lit(1)).alias("like_minded"))
     ranked = (
-        movie_viewers(watched)
-        .crossJoin(group_sizes)
-        .join(like_minded, ["favourite", "movieId"], "left")
-        .select("favourite", "movieId", score.alias("score"))
+        like_minded.join(movie_viewers(watched), "movieId")
+        .join(group_sizes, "favourite")
+        .select("favourite", "movieId", score(F.col("like_minded")))
         .withColumn("position", F.row_number().over(Window.partitionBy("favourite").orderBy(F.desc("score"), "movieId")))
     )
-    found = first_new_movies(favourites, watched, ranked, per_viewer, ["favourite"])
-    return found.select("userId", F.col("place").alias("rank"), "movieId", "score")
+    by_taste = first_new_movies(favourites, watched, ranked, per_viewer, ["favourite"]).select("userId", "movieId", "score")
+    # Here a movie counts as if no like-minded viewer had watched it. Where some have, its score above is higher and holds; if it
+    # isn't among the first ones there, that many better movies push it off the list here as well.
+    popular = new_popular_movies(watched, per_viewer).join(favourites, "userId").join(group_sizes, "favourite")
+    found = by_taste.unionByName(popular.select("userId", "movieId", score(F.lit(0))))
+    best = found.groupBy("userId", "movieId").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("userId").orderBy(F.desc("score"), "movieId"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= per_viewer).select("userId", "rank", "movieId", "score")
 
 
 def recommendation_hits(lists: DataFrame, later: DataFrame) -> int:

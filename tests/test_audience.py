@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import datetime
 
 from playback.operators import arrivals, audience, cube, overlaps, recommend
@@ -78,6 +80,25 @@ def test_recommendations_are_new_to_the_viewer_and_follow_taste(spark):
     assert few == 8 - 3
 
 
+def test_recommendations_equal_a_ranking_of_all_movies_for_every_viewer(spark):
+    """Made-up viewers, some of whom know nearly all movies."""
+    rng = random.Random(5)
+    movies = {m: rng.choice(["a", "b", "a,b", "c"]) for m in range(25)}
+    seen = {user: set(rng.sample(sorted(movies), rng.choice([1, 2, 3, 5, 22]))) for user in range(60)}
+    watched = spark.createDataFrame([(u, m, movies[m]) for u in seen for m in seen[u]], "userId long, movieId long, genres string")
+
+    counts = {u: Counter(g for m in seen[u] for g in movies[m].split(",")) for u in seen}
+    favourite = {u: min(counts[u], key=lambda g: (-counts[u][g], g)) for u in seen}
+    expected = {}
+    for user in seen:
+        alike = [u for u in seen if favourite[u] == favourite[user]]
+        share = lambda m, users: sum(m in seen[u] for u in users)
+        score = {m: (share(m, alike) + 4 * share(m, seen) / len(seen)) / (len(alike) + 4) for m in set().union(*seen.values()) - seen[user]}
+        expected |= {(user, i + 1): m for i, m in enumerate(sorted(score, key=lambda m: (-score[m], m))[:5])}
+    found = recommend.recommend_movies(watched, per_viewer=5, prior=4).collect()
+    assert {(r.userId, r["rank"]): r.movieId for r in found} == expected and len(found) == len(expected)
+
+
 def test_recommendations_reach_movies_that_few_viewers_outside_a_taste_know(spark):
     """Forty dramas have more viewers than any western, yet a friend of westerns gets the western."""
     dramas = [(user, movie, "Drama") for user in range(100, 120) for movie in range(1, 41)]
